@@ -103,14 +103,15 @@ def campaign_build(chosen: DataFrame) -> DataFrame:
     return lists
 
 
-def followup_options(campaigns: DataFrame, questions: DataFrame, catalog: DataFrame) -> DataFrame:
+def followup_options(campaigns: DataFrame, questions: DataFrame, options: DataFrame) -> DataFrame:
     """For every campaign and score 0-10: the routed follow-up question and the options the
-    campaign offers for that band, resolved through the tenant's option catalog.
+    campaign offers for that band.
 
-    ``catalog`` maps (tenant_id, option_id) to a label (tenant rows winning over shared
-    defaults). Scores are a fixed 11-row literal table, so the cross product with
-    campaigns is bounded by 11x.
+    An offered id resolves to the tenant's own option, else to the shared default for
+    ids 1-20; status is ignored and unresolved ids drop out. Scores are a fixed
+    11-row table, so the product with campaigns is bounded by 11x.
     """
+    from .options import resolve_options
     scores = campaigns.sparkSession.range(0, 11).select(F.col("id").cast("int").alias("score"))
     lists = campaigns.select(*CAMPAIGN_KEY, *[distinct_ids(f"option_ids_{q}").alias(f"ids_{q}") for q in (2, 3, 4)]) \
         .dropDuplicates(CAMPAIGN_KEY)
@@ -121,7 +122,7 @@ def followup_options(campaigns: DataFrame, questions: DataFrame, catalog: DataFr
                                  .otherwise(F.col("ids_4"))).alias("option_id")))
     texts = questions.select("tenant_id", F.col("question_id").alias("followup_question_id"),
                              F.col("text").alias("question_text")).dropDuplicates(["tenant_id", "followup_question_id"])
-    return (offered.join(catalog.select("tenant_id", "option_id", "label"), ["tenant_id", "option_id"], "inner")
+    return (resolve_options(offered, options)
             .join(texts, ["tenant_id", "followup_question_id"], "left")
             .select(*CAMPAIGN_KEY, "score", "followup_question_id", "question_text", "option_id", "label"))
 
