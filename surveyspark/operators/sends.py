@@ -114,16 +114,16 @@ def outbox_build(requests: DataFrame, contacts: DataFrame, users: DataFrame) ->
                     "from_email", "from_name", F.col("message").alias("body"), F.col("user_id").alias("updated_by")))
 
 
-def invitation_status(sends: DataFrame, campaigns: DataFrame, responses: DataFrame) -> DataFrame:
-    """'invalid' when the campaign is missing or deleted, else 'answered' when the contact
-    has a validly scored response, else 'open'."""
+def invitation_status(invites: DataFrame, campaigns: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per (tenant, campaign, contact) invitation: 'invalid' when the campaign is missing or
+    deleted, else 'answered' when the contact has a validly scored response, else 'open'."""
     from .responses import scored
     live = campaigns.filter("is_active").select(*CAMPAIGN_KEY).distinct().withColumn("live", F.lit(True))
     answered = scored(responses).filter(F.col("score").isNotNull()).select(*ANSWER_KEY).distinct() \
         .withColumn("answered", F.lit(True))
     status = (F.when(F.col("live").isNull(), F.lit("invalid"))
               .when(F.col("answered"), F.lit("answered")).otherwise(F.lit("open")))
-    return (invitations(sends).join(live, CAMPAIGN_KEY, "left").join(answered, ANSWER_KEY, "left")
+    return (invites.select(*ANSWER_KEY).join(live, CAMPAIGN_KEY, "left").join(answered, ANSWER_KEY, "left")
             .select(*ANSWER_KEY, status.alias("status")))
 
 
