@@ -144,3 +144,24 @@ def survey_context(invites: DataFrame, contacts: DataFrame, campaigns: DataFrame
             .join(owners, ["tenant_id", "owner_id"], "left")
             .select(*CAMPAIGN_KEY, "contact_id", "contact_name", "contact_email", "campaign_name",
                     personalize("text", "placeholder_name").alias("question_1"), "sender_name"))
+
+
+def question_seed(tenants: DataFrame, templates: DataFrame) -> DataFrame:
+    """Four starter questions for each new tenant.
+
+    ``tenants`` holds (tenant_id, tenant_name); ``templates`` the starter questions
+    (question_id, text, description, kind, choices as JSON array text), a fixed set of
+    four rows, so the product with tenants grows only 4x. The tenant's name replaces
+    the company placeholder in question 1; choices become ``array<string>``.
+    """
+    from pyspark.sql.types import ArrayType, StringType
+    rows = tenants.select("tenant_id", "tenant_name").crossJoin(F.broadcast(
+        templates.select("question_id", "text", "description", "kind", "choices").limit(4)))
+    q1 = F.col("question_id") == 1
+    return rows.select(
+        "tenant_id", F.col("question_id").cast("int").alias("question_id"),
+        F.when(q1, personalize("text", "tenant_name")).otherwise(F.col("text")).alias("text"),
+        F.when(q1, personalize("description", "tenant_name")).otherwise(F.col("description")).alias("description"),
+        "kind",
+        F.coalesce(F.from_json(F.when(F.trim("choices") != "", F.col("choices")), ArrayType(StringType())),
+                   F.array().cast("array<string>")).alias("choices"))

@@ -28,13 +28,13 @@ def spread_rank(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column
     checkpoint_root(df.sparkSession)
     keys = [F.col(c) for c in group_cols] + list(order)
     tagged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_seq", F.monotonically_increasing_id())
+              .withColumn("_sr_part", F.spark_partition_id())
+              .withColumn("_sr_pos", F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    per_part = tagged.groupBy("_part", *group_cols).agg(F.min("_seq").alias("_first"),
-                                                       F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    return (tagged.join(offsets, ["_part", *group_cols], "inner")
-            .withColumn(rank_col, (F.col("_seq") - F.col("_first") + F.col("_offset") + 1).cast("bigint"))
-            .drop("_part", "_seq", "_first", "_rows", "_offset"))
+    per_part = tagged.groupBy("_sr_part", *group_cols).agg(F.min("_sr_pos").alias("_sr_first"),
+                                                       F.count(F.lit(1)).alias("_sr_rows"))
+    before = Window.partitionBy(*group_cols).orderBy("_sr_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.withColumn("_sr_offset", F.coalesce(F.sum("_sr_rows").over(before), F.lit(0)))
+    return (tagged.join(offsets, ["_sr_part", *group_cols], "inner")
+            .withColumn(rank_col, (F.col("_sr_pos") - F.col("_sr_first") + F.col("_sr_offset") + 1).cast("bigint"))
+            .drop("_sr_part", "_sr_pos", "_sr_first", "_sr_rows", "_sr_offset"))
