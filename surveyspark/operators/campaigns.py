@@ -108,15 +108,14 @@ def followup_options(campaigns: DataFrame, questions: DataFrame, options: DataFr
     campaign offers for that band.
 
     An offered id resolves to the tenant's own option, else to the shared default for
-    ids 1-20; status is ignored and unresolved ids drop out. Scores are a fixed
-    11-row table, so the product with campaigns is bounded by 11x.
+    ids 1-20; status is ignored and unresolved ids drop out. Each campaign expands to its
+    11 scores in place.
     """
     from .options import resolve_options
-    scores = campaigns.sparkSession.range(0, 11).select(F.col("id").cast("int").alias("score"))
     lists = campaigns.select(*CAMPAIGN_KEY, *[distinct_ids(f"option_ids_{q}").alias(f"ids_{q}") for q in (2, 3, 4)]) \
         .dropDuplicates(CAMPAIGN_KEY)
     q = followup_question("score")
-    offered = (lists.crossJoin(F.broadcast(scores))
+    offered = (lists.withColumn("score", F.explode(F.sequence(F.lit(0), F.lit(10))))
                .select(*CAMPAIGN_KEY, "score", q.alias("followup_question_id"),
                        F.explode(F.when(q == 2, F.col("ids_2")).when(q == 3, F.col("ids_3"))
                                  .otherwise(F.col("ids_4"))).alias("option_id")))
@@ -151,12 +150,14 @@ def question_seed(tenants: DataFrame, templates: DataFrame) -> DataFrame:
 
     ``tenants`` holds (tenant_id, tenant_name); ``templates`` the starter questions
     (question_id, text, description, kind, choices as JSON array text), a fixed set of
-    four rows, so the product with tenants grows only 4x. The tenant's name replaces
-    the company placeholder in question 1; choices become ``array<string>``.
+    four rows read once as a scalar subquery and expanded in place for every tenant.
+    The tenant's name replaces the company placeholder in question 1; choices become
+    ``array<string>``.
     """
     from pyspark.sql.types import ArrayType, StringType
-    rows = tenants.select("tenant_id", "tenant_name").crossJoin(F.broadcast(
-        templates.select("question_id", "text", "description", "kind", "choices").limit(4)))
+    starter = templates.select(F.collect_list(F.struct("question_id", "text", "description", "kind", "choices"))
+                               .alias("t")).scalar()
+    rows = tenants.select("tenant_id", "tenant_name", F.inline(starter))
     q1 = F.col("question_id") == 1
     return rows.select(
         "tenant_id", F.col("question_id").cast("int").alias("question_id"),

@@ -90,8 +90,7 @@ def period_compare(contacts: DataFrame, responses: DataFrame, start, end) -> Dat
     created = (contacts.withColumn("period", period_of("created_at")).filter(F.col("period").isNotNull())
                .groupBy("tenant_id", "period").agg(F.count(F.lit(1)).alias("contacts_created")))
     tenants = contacts.select("tenant_id").union(responses.select("tenant_id")).distinct()
-    periods = tenants.sparkSession.createDataFrame([("current",), ("previous",)], "period string")
-    grid = tenants.crossJoin(F.broadcast(periods))
+    grid = tenants.select("tenant_id", F.explode(F.array(F.lit("current"), F.lit("previous"))).alias("period"))
     out = _zero_fill(grid.join(bands, ["tenant_id", "period"], "left")
                      .join(created, ["tenant_id", "period"], "left"), BAND_COLS + ["contacts_created"])
     return out.select("tenant_id", "period", *BAND_COLS, nps().alias("nps"), "contacts_created")

@@ -41,36 +41,65 @@ def resolve_options(df: DataFrame, options: DataFrame, id_col: str = "option_id"
     return out.drop("own_label", "default_label")
 
 
-def reason_labels(clean: DataFrame, options: DataFrame) -> DataFrame:
-    """Per clean response, its chosen reasons as one ',' joined label string.
+def option_label_maps(options: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lookup maps for option ids: one row per tenant with ``own_labels`` (its options, id to
+    label), and one row with ``default_labels`` (the shared defaults, ids 1-20).
 
-    Ids are de-duplicated; tenant options (ids 21 and up) come first by id, then shared
-    defaults in the order chosen; unknown ids are dropped; '' when none resolve.
+    A tenant's map holds its reason options only (a few per campaign), so it stays small
+    while responses grow; the defaults map has at most 20 entries.
+    """
+    own = options.select("tenant_id", "option_id", "label").dropDuplicates(["tenant_id", "option_id"])
+    per_tenant = own.groupBy("tenant_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("option_id", "label"))).alias("own_labels"))
+    defaults = default_options(options).agg(
+        F.map_from_entries(F.collect_list(F.struct("option_id", "label"))).alias("default_labels"))
+    return per_tenant, defaults
+
+
+def with_reason_labels(df: DataFrame, options: DataFrame, reasons_col: str = "reason_ids",
+                       out_col: str = "reasons") -> DataFrame:
+    """Add the chosen reasons of each row as one ',' joined label string.
+
+    Ids are de-duplicated; an id resolves to the tenant's own option, else to the shared
+    default for ids 1-20; unknown ids drop out. Tenant options (ids 21 and up) come first
+    by id, then shared defaults in the order chosen; '' when none resolve. Each row looks
+    its ids up in its tenant's label map, so no response-sized regrouping is needed.
     """
-    chosen = clean.select("tenant_id", "response_id",
-                          F.posexplode(distinct_ids("reason_ids")).alias("pos", "option_id"))
-    resolved = resolve_options(chosen, options)
-    tenant_first = F.struct(F.when(F.col("option_id") > DEFAULT_ID_MAX, F.lit(0)).otherwise(F.lit(1)).alias("g"),
-                            F.when(F.col("option_id") > DEFAULT_ID_MAX, F.col("option_id"))
-                            .otherwise(F.col("pos").cast("bigint")).alias("k"),
-                            F.col("label").alias("label"))
-    joined = resolved.groupBy("tenant_id", "response_id").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(tenant_first)), lambda s: s["label"]), ",")
-        .alias("reasons"))
-    return clean.select("tenant_id", "response_id").join(joined, ["tenant_id", "response_id"], "left") \
-        .select("tenant_id", "response_id", F.coalesce("reasons", F.lit("")).alias("reasons"))
+    per_tenant, defaults = option_label_maps(options)
+    # The defaults map (at most 20 entries) is a scalar subquery evaluated once.
+    keyed = df.join(per_tenant, "tenant_id", "left").withColumn("default_labels", defaults.scalar())
+    ids = distinct_ids(reasons_col)
+
+    def entry(option_id, pos):
+        own = F.try_element_at(F.col("own_labels"), option_id)
+        shared = F.when(option_id <= DEFAULT_ID_MAX, F.try_element_at(F.col("default_labels"), option_id))
+        tenant_side = option_id > DEFAULT_ID_MAX
+        return F.struct(F.when(tenant_side, F.lit(0)).otherwise(F.lit(1)).alias("g"),
+                        F.when(tenant_side, option_id).otherwise(pos.cast("bigint")).alias("k"),
+                        F.coalesce(own, shared).alias("label"))
+
+    resolved = F.filter(F.transform(ids, entry), lambda e: e["label"].isNotNull())
+    labels = F.array_join(F.transform(F.array_sort(resolved), lambda e: e["label"]), ",")
+    return keyed.withColumn(out_col, labels).drop("own_labels", "default_labels")
+
+
+def reason_labels(clean: DataFrame, options: DataFrame) -> DataFrame:
+    """Per clean response, its chosen reasons as one ',' joined label string."""
+    return with_reason_labels(clean.select("tenant_id", "response_id", "reason_ids"), options) \
+        .select("tenant_id", "response_id", "reasons")
 
 
 def option_catalog(options: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per tenant with a campaign: the shared defaults plus its own options, its own row
     winning on equal ids. Inactive options are kept."""
     tenants = campaigns.select("tenant_id").distinct()
-    defaults = default_options(options).select("option_id", "label", "is_active")
+    # The shared defaults (at most 20) as one array, a scalar subquery evaluated once.
+    defaults = default_options(options).select(
+        F.collect_list(F.struct("option_id", "label", "is_active")).alias("d")).scalar()
     own = options.select("tenant_id", "option_id", "label", "is_active").dropDuplicates(["tenant_id", "option_id"]) \
         .join(tenants, "tenant_id", "left_semi")
-    # Defaults are at most 20 rows, so the tenant x default grid is bounded by 20 per tenant.
-    shared = tenants.crossJoin(F.broadcast(defaults)).join(own.select("tenant_id", "option_id"),
-                                                           ["tenant_id", "option_id"], "left_anti")
+    shared = (tenants.select("tenant_id", F.inline(defaults))
+              .join(own.select("tenant_id", "option_id"), ["tenant_id", "option_id"], "left_anti"))
     return (own.withColumn("source", F.lit("tenant"))
             .unionByName(shared.withColumn("source", F.lit("default")))
             .select("tenant_id", "option_id", "source", "label", "is_active"))

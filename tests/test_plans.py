@@ -28,7 +28,7 @@ def _plan(df) -> str:
 def test_no_python_and_no_cartesian_product(spark, data_dir, job):
     plan = _plan(job(spark, os.path.join(data_dir, "sf0.001")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "CartesianProduct" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_summary_pushes_date_filter_and_prunes_columns(spark, data_dir):
