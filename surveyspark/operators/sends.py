@@ -47,13 +47,11 @@ def recipient_counts(sends: DataFrame, by: list[str]) -> DataFrame:
 def first_send_of_contact(sends: DataFrame) -> DataFrame:
     """Per (tenant, campaign, contact): the lowest send_id listing the contact, and its time.
 
-    The minimum is a hash aggregate over the exploded lists; the send time comes
-    from a join back to the (unexploded) sends on its key.
+    Both come from one hash aggregate over the exploded lists (``min`` and ``min_by``
+    on fixed-width values), so the send time needs no join back to the sends.
     """
-    firsts = send_recipients(sends).groupBy(*ANSWER_KEY).agg(F.min("send_id").alias("send_id"))
-    times = sends.select("tenant_id", "send_id", F.col("created_at").alias("sent_at")).dropDuplicates(
-        ["tenant_id", "send_id"])
-    return firsts.join(times, ["tenant_id", "send_id"], "left")
+    return (send_recipients(sends, "created_at").groupBy(*ANSWER_KEY)
+            .agg(F.min("send_id").alias("send_id"), F.min_by("created_at", "send_id").alias("sent_at")))
 
 
 def response_send_match(clean: DataFrame, sends: DataFrame) -> DataFrame:
