@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.rules import EMAIL_PATTERN, TEN_DIGITS, errors_column
@@ -16,13 +16,13 @@ IMPORT_NAME_PATTERN = r"^[\p{L}\p{M}0-9 ]+$"
 IMPORT_EMAIL_PATTERN = r"^[^@\s]*@[^@\s]*\.[^@\s]*$"
 
 
-def email_key(c) -> F.Column:
+def email_key(c) -> Column:
     """Comparison form of an email: trimmed, lower case; null when empty."""
     k = F.lower(F.trim(c))
     return F.when(k != "", k)
 
 
-def phone_key(c) -> F.Column:
+def phone_key(c) -> Column:
     """Comparison form of a phone: trimmed; null when empty."""
     k = F.trim(c)
     return F.when(k != "", k)
@@ -191,7 +191,7 @@ def contact_upsert(decisions: DataFrame, contacts: DataFrame) -> tuple[DataFrame
     return next_contacts, assigned
 
 
-def import_validity(records: DataFrame) -> F.Column:
+def import_validity(records: DataFrame) -> Column:
     """Import-form check of trimmed fields: names of letters (any script), digits or spaces;
     a 10-digit phone; an email of 6-50 characters with one '@', a dot after it, no spaces."""
     return (F.col("first_name").rlike(IMPORT_NAME_PATTERN) & F.col("last_name").rlike(IMPORT_NAME_PATTERN)

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import metrics
 from ..operators.campaigns import latest_campaign as latest_campaign_op
 from ..operators.campaigns import sent_campaigns as sent_campaigns_op
-from ..operators.common import ANSWER_KEY, CAMPAIGN_KEY, trailing_days
-from ..operators.options import resolve_options
+from ..operators.common import CAMPAIGN_KEY, trailing_days
 from ..operators.responses import (clean_responses, date_window, first_response as first_response_op,
                                    followup_route as followup_route_op, response_source_ip as source_ip_op,
                                    response_validate as response_validate_op, score_band as score_band_op,

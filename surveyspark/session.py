@@ -9,13 +9,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every survey job relies on: UTC wall clock for dates, adaptive
-# execution for runtime join selection, skew splitting and partition
-# coalescing.
+# execution for runtime join selection (small sides are broadcast only when their
+# measured size is under the threshold), skew splitting, and coalescing of shuffle
+# partitions toward an advisory size that fits executor memory at any scale.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.ui.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
