@@ -39,6 +39,16 @@ def recent_first(campaigns: DataFrame) -> DataFrame:
     return active.withColumn("rank", F.row_number().over(w).cast("bigint"))
 
 
+def newest_first(df: DataFrame, group_cols: list[str], ts_col: str = "created_at",
+                 id_col: str | None = None) -> DataFrame:
+    """Rank rows of each group newest first (ties to the higher id), e.g. a campaign's
+    responses as its listing shows them. Ranks come from a spread ranking, so one large
+    group does not end up in one task."""
+    from .ranking import spread_rank
+    order = [F.col(ts_col).desc()] + ([F.col(id_col).desc()] if id_col else [])
+    return spread_rank(df, group_cols, order)
+
+
 def score_question_texts(questions: DataFrame, question_id: int = 1) -> DataFrame:
     """Each tenant's text of one question."""
     return (questions.filter(F.col("question_id") == question_id)
@@ -166,3 +176,14 @@ def question_seed(tenants: DataFrame, templates: DataFrame) -> DataFrame:
         "kind",
         F.coalesce(F.from_json(F.when(F.trim("choices") != "", F.col("choices")), ArrayType(StringType())),
                    F.array().cast("array<string>")).alias("choices"))
+
+
+def question_validate(questions: DataFrame) -> DataFrame:
+    """Question-form rules per question: 'text' and 'description' each of 2-100 characters
+    (code points) after trimming. ``errors`` lists the broken rules in that order."""
+    from ..functions.rules import errors_column, length_between
+    rules = [("text", length_between(F.trim("text"), 2, 100)),
+             ("description", length_between(F.trim("description"), 2, 100))]
+    errors = errors_column(rules)
+    return questions.select("tenant_id", "question_id", (errors == "").alias("valid"),
+                            errors.alias("errors")).distinct()

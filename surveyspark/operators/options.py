@@ -89,9 +89,10 @@ def reason_labels(clean: DataFrame, options: DataFrame) -> DataFrame:
         .select("tenant_id", "response_id", "reasons")
 
 
-def option_catalog(options: DataFrame, campaigns: DataFrame) -> DataFrame:
+def option_catalog(options: DataFrame, campaigns: DataFrame, active_only: bool = False) -> DataFrame:
     """Per tenant with a campaign: the shared defaults plus its own options, its own row
-    winning on equal ids. Inactive options are kept."""
+    winning on equal ids. Inactive options are kept unless ``active_only`` (the option
+    editor's view, which shows only active defaults)."""
     tenants = campaigns.select("tenant_id").distinct()
     # The shared defaults (at most 20) as one array, a scalar subquery evaluated once.
     defaults = default_options(options).select(
@@ -100,6 +101,8 @@ def option_catalog(options: DataFrame, campaigns: DataFrame) -> DataFrame:
         .join(tenants, "tenant_id", "left_semi")
     shared = (tenants.select("tenant_id", F.inline(defaults))
               .join(own.select("tenant_id", "option_id"), ["tenant_id", "option_id"], "left_anti"))
+    if active_only:
+        shared = shared.filter("is_active")
     return (own.withColumn("source", F.lit("tenant"))
             .unionByName(shared.withColumn("source", F.lit("default")))
             .select("tenant_id", "option_id", "source", "label", "is_active"))
@@ -118,6 +121,14 @@ def options_by_question(options: DataFrame) -> DataFrame:
                     F.array_join(F.transform("e", lambda s: s["label"]), "|").alias("labels")))
 
 
+def option_names_by_creator(options: DataFrame) -> DataFrame:
+    """Per tenant and creating user: how many options they made and the distinct labels,
+    sorted and joined with '|'."""
+    return (options.groupBy("tenant_id", "created_by")
+            .agg(F.count(F.lit(1)).alias("options"),
+                 F.array_join(F.array_sort(F.collect_set("label")), "|").alias("labels")))
+
+
 def option_validate(options: DataFrame) -> DataFrame:
     """Option-form rules per option: 'length' (trimmed label of 5-20 code points) and
     'unique' (no other option of the tenant has the same trimmed, lower-cased label)."""

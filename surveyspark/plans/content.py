@@ -247,3 +247,30 @@ SELECT tenant_id, send_id, e_ok AND n_ok AND r_ok AND c_ok AS valid,
        concat_ws(',', CASE WHEN NOT e_ok THEN 'sender_email' END, CASE WHEN NOT n_ok THEN 'sender_name' END,
                  CASE WHEN NOT r_ok THEN 'recipients' END, CASE WHEN NOT c_ok THEN 'campaign' END) AS errors
 FROM c"""
+
+
+def question_validate(spark: SparkSession, root: str) -> DataFrame:
+    """Question-form rule check of every tenant question."""
+    (questions,) = _t(spark, root, "questions")
+    return camp_ops.question_validate(questions)
+
+
+QUESTION_VALIDATE_SQL = """
+WITH c AS (SELECT DISTINCT tenant_id, question_id,
+                  coalesce(length(trim(text)) BETWEEN 2 AND 100, false) AS t_ok,
+                  coalesce(length(trim(description)) BETWEEN 2 AND 100, false) AS d_ok
+           FROM questions)
+SELECT tenant_id, question_id, t_ok AND d_ok AS valid,
+       concat_ws(',', CASE WHEN NOT t_ok THEN 'text' END, CASE WHEN NOT d_ok THEN 'description' END) AS errors
+FROM c"""
+
+
+def option_names_by_creator(spark: SparkSession, root: str) -> DataFrame:
+    """Per tenant and staff member: options created and their distinct labels."""
+    (options,) = _t(spark, root, "answer_options")
+    return opt_ops.option_names_by_creator(options)
+
+
+OPTION_NAMES_BY_CREATOR_SQL = """
+SELECT tenant_id, created_by, count(*) AS options, array_to_string(list_sort(list_distinct(list(label))), '|') AS labels
+FROM answer_options GROUP BY ALL"""

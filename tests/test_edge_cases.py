@@ -262,3 +262,15 @@ def test_report_rank_keeps_every_row(spark):
     assert by_mode["no"][1][0] == 20
     assert by_mode["high"][1] == (10, 10) and by_mode["high"][2] == (9, 9)
     assert by_mode["low"][1] == (11, 0)
+
+
+def test_top_k_report_and_newest_first(spark):
+    from surveyspark.operators.campaigns import newest_first
+    rows = table(spark, "responses", [response(i, str(i % 11), contact_id=i, created_at=f"2024-01-{i:02d} 00:00:00")
+                                      for i in range(1, 11)])
+    clean = clean_responses(rows)
+    top = reports.report_rank(clean.select("tenant_id", "response_id", "score", "created_at"), k=3)
+    assert top.count() == 9 and top.agg(F.max("rank")).collect()[0][0] == 3
+    listed = {r.response_id: r.rank for r in newest_first(clean, ["tenant_id", "campaign_id"], "created_at",
+                                                          "response_id").collect()}
+    assert listed[10] == 1 and listed[1] == 10
