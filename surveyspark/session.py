@@ -51,23 +51,22 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to a folder every executor can reach. Only
-    a local session without the setting gets a fresh folder of its own.
+    On a cluster this must be set to a folder every executor can reach. Only a local
+    session without the setting gets a fresh folder of its own (the setting itself is
+    fixed at start-up, so the folder is given to the SparkContext directly).
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or \
-        spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if conf_dir:
         if not current:
             sc.setCheckpointDir(conf_dir)
         return conf_dir
     if current:
-        return current
+        return os.path.dirname(current.rstrip("/"))
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local_dir = tempfile.mkdtemp(prefix="surveyspark-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local_dir)
     sc.setCheckpointDir(local_dir)
     return local_dir
 

@@ -15,10 +15,8 @@ def spark():
     session = create_session("local[4]", app_name="surveyspark-tests", shuffle_partitions=8,
                              extra={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="surveyspark-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="surveyspark-test-ckpt-"))
     yield session
     session.stop()
 
