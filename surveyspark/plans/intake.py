@@ -34,16 +34,22 @@ def read_store(spark: SparkSession, store_dir: str, exclude_batch: int | None =
 
 
 def load_batch(submissions: DataFrame, campaigns: DataFrame, store_dir: str, quarantine_dir: str,
-               batch_id: int) -> DataFrame:
+               batch_id: int, status_dir: str | None = None) -> DataFrame:
     """Validate one batch of posted responses against the store and append its new first answers.
 
-    The batch writes only its own folder (``batch_id=<id>``) of the store and of the
-    quarantine, replacing it when retried, and never reads that folder back as existing
-    data, so a retry is idempotent. Returns the status of every distinct posted row.
+    The statuses are written once (to ``status_dir``, by default beside the store) and
+    read back, which cuts the lineage; the store and quarantine folders of the batch
+    are then filled from them. The batch writes only its own folders
+    (``batch_id=<id>``), replacing them when retried, and never reads its own store
+    folder back as existing data, so a retry is idempotent. Returns the status of
+    every distinct posted row.
     """
     spark = submissions.sparkSession
     stored = read_store(spark, store_dir, exclude_batch=batch_id)
-    status = intake_batch(submissions, campaigns, stored).checkpoint()
+    status_path = os.path.join(status_dir or os.path.join(os.path.dirname(store_dir), "status"),
+                               f"batch_id={batch_id}")
+    intake_batch(submissions, campaigns, stored).write.mode("overwrite").parquet(status_path)
+    status = spark.read.parquet(status_path)
     (status.filter("new").select(*STORE_COLUMNS).write.mode("overwrite")
      .parquet(os.path.join(store_dir, f"batch_id={batch_id}")))
     (status.filter("status <> 'accepted'").select(*STORE_COLUMNS[:4], "status").write.mode("overwrite")
