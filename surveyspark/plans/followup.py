@@ -117,3 +117,56 @@ SELECT s.tenant_id, s.campaign_id, coalesce(i.invited, 0) AS invited, coalesce(i
        CASE WHEN coalesce(i.invited, 0) > 0 THEN 100.0 * coalesce(c.clean, 0) / i.invited END AS answer_rate
 FROM sent s LEFT JOIN i USING (tenant_id, campaign_id) LEFT JOIN a USING (tenant_id, campaign_id)
 LEFT JOIN c USING (tenant_id, campaign_id)"""
+
+
+def promoter_referral_list(spark: SparkSession, root: str) -> DataFrame:
+    """Promoters of every sent campaign who are still active contacts, for referral requests.
+
+    One row per (tenant, campaign, contact) whose clean answer scores 9 or 10, with the
+    contact's name and email and the company name the campaign asked about.
+    """
+    responses, campaigns, users, contacts = _t(spark, root, "responses", "campaigns", "users", "contacts")
+    sent = sent_campaigns(campaigns, users).select(*CAMPAIGN_KEY, "placeholder_name").dropDuplicates(CAMPAIGN_KEY)
+    promoters = (clean_responses(responses.join(sent, CAMPAIGN_KEY, "left_semi"), ["created_at", "response_id",
+                                                                                   "score"])
+                 .filter(F.col("score") >= 9))
+    active = contacts.filter("is_active").select("tenant_id", "contact_id", "name", "email") \
+        .dropDuplicates(["tenant_id", "contact_id"])
+    return (promoters.join(active, ["tenant_id", "contact_id"], "inner").join(sent, CAMPAIGN_KEY, "inner")
+            .select(*ANSWER_KEY, "response_id", "score", "name", "email",
+                    F.col("placeholder_name").alias("company"), "created_at"))
+
+
+PROMOTER_REFERRAL_LIST_SQL = f"""
+WITH {SENT_CAMPAIGNS_CTE}, {CLEAN_RESPONSES_CTE}
+SELECT c.tenant_id, c.campaign_id, c.contact_id, c.response_id, c.score, ct.name, ct.email,
+       cp.placeholder_name AS company, timezone('UTC', c.created_at) AS created_at
+FROM clean c
+JOIN sent USING (tenant_id, campaign_id)
+JOIN (SELECT DISTINCT tenant_id, contact_id, name, email FROM contacts WHERE is_active) ct USING (tenant_id, contact_id)
+JOIN (SELECT DISTINCT tenant_id, campaign_id, placeholder_name FROM campaigns) cp USING (tenant_id, campaign_id)
+WHERE c.score >= 9"""
+
+
+def nps_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Band counts and NPS of clean responses per tenant and respondent location.
+
+    The location is the country recorded with the answer ('Local' for internal
+    addresses, 'unknown' when missing).
+    """
+    from ..functions.scoring import band_count_aggs, nps
+    (responses,) = _t(spark, root, "responses")
+    clean = clean_responses(responses, ["created_at", "response_id", "score", "location"])
+    located = clean.withColumn("location", F.coalesce(F.nullif(F.trim("location"), F.lit("")), F.lit("unknown")))
+    return located.groupBy("tenant_id", "location").agg(*band_count_aggs("score")).withColumn("nps", nps())
+
+
+NPS_BY_LOCATION_SQL = f"""
+WITH {CLEAN_RESPONSES_CTE}
+SELECT tenant_id, coalesce(nullif(trim(location), ''), 'unknown') AS location,
+       count(*) FILTER (WHERE score >= 9) AS promoters,
+       count(*) FILTER (WHERE score BETWEEN 7 AND 8) AS passives,
+       count(*) FILTER (WHERE score <= 6) AS detractors,
+       count(*) AS responses,
+       100.0 * (count(*) FILTER (WHERE score >= 9) - count(*) FILTER (WHERE score <= 6)) / count(*) AS nps
+FROM clean GROUP BY ALL"""
