@@ -78,7 +78,7 @@ def mapping_replace(bridge: DataFrame, changes: DataFrame, owner: str, id_col: s
     """
     keyed = changes.select("tenant_id", owner, "tag_ids")
     empty = F.coalesce(F.size("tag_ids"), F.lit(0)) == 0
-    rejected = keyed.filter(empty) if not allow_empty else keyed.limit(0)
+    rejected = keyed.filter(empty & F.lit(not allow_empty))
     applied = keyed if allow_empty else keyed.filter(~empty)
     kept = bridge.join(applied.select("tenant_id", owner).distinct(), ["tenant_id", owner], "left_anti")
     new_links = applied.select("tenant_id", owner, F.explode(F.array_distinct("tag_ids")).alias("tag_id"))
