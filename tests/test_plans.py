@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql.window import Window
 
 from surveyspark.plans import audiences, contacts, content, listing, loyalty, sending
 
@@ -38,3 +39,39 @@ def test_summary_pushes_date_filter_and_prunes_columns(spark, data_dir):
     # The sends scan reads only the columns the summary needs, never the message bodies.
     sends_scans = [line for line in plan.splitlines() if "sends.parquet" in line]
     assert sends_scans and all("message" not in line for line in sends_scans)
+
+
+def test_first_answer_selection_combines_map_side(spark, data_dir):
+    df = loyalty.band_counts(spark, os.path.join(data_dir, "sf0.001"))
+    plan = _plan(df)
+    assert "partial_min(struct(created_at" in plan
+
+
+def test_spread_rank_splits_a_dominant_group_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from surveyspark.operators.ranking import spread_rank
+    # One tenant holds nine tenths of the rows.
+    rows = spark.range(0, 20000).select(
+        F.when(F.col("id") % 10 == 0, F.lit(2)).otherwise(F.lit(1)).cast("long").alias("tenant_id"),
+        (F.col("id") * 7919 % 20000).alias("k"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    # Small test data would otherwise be coalesced into one partition by adaptive execution.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tagged = (rows.repartitionByRange(F.col("tenant_id"), F.col("k"))
+                  .select("tenant_id", F.spark_partition_id().alias("p")))
+        parts = tagged.filter("tenant_id = 1").select("p").distinct().count()
+        ranked = spread_rank(rows, ["tenant_id"], [F.col("k").asc()])
+        got = ranked.groupBy("tenant_id").agg(F.min("rank").alias("lo"), F.max("rank").alias("hi"),
+                                              F.count_distinct("rank").alias("n"), F.count("*").alias("c"))
+        check = {r.tenant_id: (r.lo, r.hi, r.n, r.c) for r in got.collect()}
+        ordered = ranked.filter("tenant_id = 1").select(
+            (F.col("rank") == F.row_number().over(Window.partitionBy("tenant_id").orderBy("k"))).alias("ok"))
+        assert ordered.filter(~F.col("ok")).count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert parts > 1
+    assert check[1] == (1, 18000, 18000, 18000) and check[2] == (1, 2000, 2000, 2000)
