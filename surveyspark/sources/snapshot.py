@@ -43,3 +43,12 @@ def write_snapshot(spark: SparkSession, root: str, out_dir: str, tables=SURVEY_T
         typed_table(name, raw).write.mode("errorifexists").partitionBy("tenant_id").parquet(path)
         counts.append((name, raw.count(), spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_written bigint")
+
+
+def read_snapshot_table(spark: SparkSession, snapshot_dir: str, name: str, tenants=None) -> DataFrame:
+    """One table of a typed snapshot; ``tenants`` limits the read to those tenant folders
+    (partition pruning: other tenants' files are never opened)."""
+    df = spark.read.parquet(os.path.join(snapshot_dir, name))
+    if tenants is not None:
+        df = df.filter(F.col("tenant_id").isin([int(t) for t in tenants]))
+    return df

@@ -100,3 +100,19 @@ def test_paid_plan_replaces_expiry(spark):
     assert status.is_valid
     late = billing.subscription_status(privileges, plans, F.lit(t0 + dt.timedelta(days=14, seconds=1))).collect()[0]
     assert not late.is_valid
+
+
+def test_typed_snapshot_round_trip_and_tenant_pruning(spark, data_dir, scratch):
+    from surveyspark.sources.snapshot import read_snapshot_table, write_snapshot
+    root = os.path.join(data_dir, "odd")
+    counts = {r.table_name: (r.rows_read, r.rows_written)
+              for r in write_snapshot(spark, root, scratch, tables=("sends", "responses", "campaigns")).collect()}
+    assert counts["sends"][0] == counts["sends"][1]
+    assert counts["responses"][1] == read_table(spark, root, "responses").distinct().count()
+    sends = read_snapshot_table(spark, scratch, "sends", tenants=[1])
+    plan = sends._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(tenant_id" in plan
+    assert dict(sends.dtypes)["recipient_ids"] == "array<bigint>"
+    assert {r.tenant_id for r in sends.select("tenant_id").distinct().collect()} == {1}
+    scores = read_snapshot_table(spark, scratch, "responses").select("score").distinct().collect()
+    assert {r.score for r in scores} <= set(range(11)) | {None}
