@@ -1,5 +1,7 @@
 """Building small survey tables by hand: rows given as dicts, missing columns null."""
 
+# Every name, email address, phone number, key and document in this file is made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt

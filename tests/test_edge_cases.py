@@ -1,5 +1,7 @@
 """Hand-built rows pinning the semantics of the survey operators."""
 
+# Every name, email address, phone number, key and document in this file is made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -1,6 +1,8 @@
 """Jobs whose results SQL does not state: checked against exact values, plain models and
 small hand-built rows."""
 
+# Every name, email address, phone number, key and document in this file is made up for the tests.
+
 from __future__ import annotations
 
 import math

@@ -1,5 +1,7 @@
 """Properties: sequential import model, tenant isolation, partition independence, round trips."""
 
+# Every name, email address, phone number, key and document in this file is made up for the tests.
+
 from __future__ import annotations
 
 import os
