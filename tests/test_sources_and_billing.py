@@ -118,3 +118,12 @@ def test_typed_snapshot_round_trip_and_tenant_pruning(spark, data_dir, scratch):
     assert {r.tenant_id for r in sends.select("tenant_id").distinct().collect()} == {1}
     scores = read_snapshot_table(spark, scratch, "responses").select("score").distinct().collect()
     assert {r.score for r in scores} <= set(range(11)) | {None}
+
+
+def test_command_line_runs_a_job(spark, data_dir, scratch):
+    from surveyspark.__main__ import available_jobs, main
+    jobs = available_jobs()
+    assert {"nps_summary", "response_detail", "contact_import", "band_counts_stream"} <= set(jobs)
+    out = os.path.join(scratch, "nps")
+    main(["nps_summary", os.path.join(data_dir, "sf0.001"), out, "--partition-by", "tenant_id"])
+    assert spark.read.parquet(out).count() == jobs["nps_summary"](spark, os.path.join(data_dir, "sf0.001")).count()
