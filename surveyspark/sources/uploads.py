@@ -42,3 +42,25 @@ def contact_records(uploads: DataFrame) -> DataFrame:
     return lines.select(*UPLOAD_KEY, "uploaded_by", "uploaded_at",
                         *[F.col("fields")[i].alias(c) for i, c in enumerate(CONTACT_FIELDS)]) \
         .withColumn("name", F.concat_ws(" ", "first_name", "last_name"))
+
+
+def read_upload_files(spark, folder: str) -> DataFrame:
+    """Contact CSV files as upload lines, shaped like the uploads table.
+
+    Files are laid out as ``folder/tenant_id=<t>/upload_id=<u>/<file>.csv``; partition
+    discovery supplies tenant and upload ids. Each file is read whole (uploads are
+    small, a few MB at most, so one file fits one row) and split into lines, so
+    ``line_no`` is the exact 1-based position in the file whatever the split of the
+    input. A final newline does not make an extra empty line. ``uploaded_by`` is
+    unknown here and ``uploaded_at`` is the file's modification time.
+    """
+    files = (spark.read.text(folder, wholetext=True)
+             .select(F.col("tenant_id").cast("bigint").alias("tenant_id"),
+                     F.col("upload_id").cast("bigint").alias("upload_id"),
+                     F.col("_metadata.file_name").alias("file_name"),
+                     F.col("_metadata.file_modification_time").alias("uploaded_at"),
+                     F.regexp_replace("value", "\n$", "").alias("text")))
+    return files.select("upload_id", "tenant_id", F.lit(None).cast("bigint").alias("uploaded_by"), "file_name",
+                        F.posexplode(F.split("text", "\n")).alias("pos", "line"), "uploaded_at") \
+        .select("upload_id", "tenant_id", "uploaded_by", "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"),
+                "line", "uploaded_at")

@@ -127,3 +127,26 @@ def test_command_line_runs_a_job(spark, data_dir, scratch):
     out = os.path.join(scratch, "nps")
     main(["nps_summary", os.path.join(data_dir, "sf0.001"), out, "--partition-by", "tenant_id"])
     assert spark.read.parquet(out).count() == jobs["nps_summary"](spark, os.path.join(data_dir, "sf0.001")).count()
+
+
+def test_upload_files_keep_exact_line_numbers(spark, scratch):
+    from surveyspark.sources.uploads import contact_records, read_upload_files
+    files = {
+        (1, 10): "﻿First Name,Last Name,Phone,Email\r\nAnn,Lee,9000000001,ann@x.io\r\n\r\n"
+                 '"Lee, Bo",Lee,9000000002,bo@x.io\r\n',
+        (1, 11): "h\na,b,c\nCy,Do,9000000003,cy@x.io",
+        (2, 10): "h\nEd,Fu,9000000004,ed@x.io\n",
+    }
+    for (tenant, upload), text in files.items():
+        folder = os.path.join(scratch, f"tenant_id={tenant}", f"upload_id={upload}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "contacts.csv"), "w", encoding="utf-8", newline="") as handle:
+            handle.write(text)
+    lines = read_upload_files(spark, scratch)
+    got = {(r.tenant_id, r.upload_id, r.line_no): r.line for r in lines.collect()}
+    assert len(got) == 4 + 3 + 2
+    assert got[(1, 10, 3)] == "\r" and got[(1, 11, 3)] == "Cy,Do,9000000003,cy@x.io"
+    records = {(r.tenant_id, r.upload_id, r.line_no): (r.first_name, r.email)
+               for r in contact_records(lines).collect()}
+    assert records == {(1, 10, 2): ("Ann", "ann@x.io"), (1, 10, 4): ("Lee, Bo", "bo@x.io"),
+                       (1, 11, 3): ("Cy", "cy@x.io"), (2, 10, 2): ("Ed", "ed@x.io")}
