@@ -209,3 +209,31 @@ SELECT tenant_id, send_id,
        strftime(timezone('Asia/Kolkata', created_at), '%H:%M:%S') AS local_time,
        strftime(timezone('Asia/Kolkata', created_at), '%A, %m, %d, %Y') AS local_date
 FROM sends"""
+
+
+def masked_response_detail(spark: SparkSession, root: str) -> DataFrame:
+    """The response listing for operator views of other tenants: contact name, phone and
+    email masked, everything else as in ``response_detail``."""
+    responses, campaigns, sends, contacts, questions, options = _t(
+        spark, root, "responses", "campaigns", "sends", "contacts", "questions", "answer_options")
+    return reports.response_detail(clean_responses(responses), campaigns, sends, contacts, questions, options,
+                                   mask=True)
+
+
+def _mask_name_sql(col: str) -> str:
+    return (f"CASE WHEN {col} IS NULL THEN NULL WHEN length({col}) < 3 THEN repeat('*', length({col})) "
+            f"ELSE substring({col}, 1, 1) || repeat('*', length({col}) - 2) || substring({col}, length({col}), 1) END")
+
+
+_MASK_EMAIL_SQL = """CASE WHEN strpos(email, '@') > 0 THEN
+       substring(email, 1, 1) || repeat('*', strpos(email, '@') - 1) ||
+       CASE WHEN strpos(substring(email, strpos(email, '@') + 1), '.') > 0
+            THEN substring(substring(email, strpos(email, '@') + 1), strpos(substring(email, strpos(email, '@') + 1), '.'))
+            ELSE '' END
+  END"""
+
+MASKED_RESPONSE_DETAIL_SQL = f"""
+SELECT tenant_id, campaign_id, response_id, campaign_name, sent_time, sent_date, latency, location,
+       {_mask_name_sql('name')} AS name, {_mask_name_sql('phone')} AS phone, {_MASK_EMAIL_SQL} AS email,
+       question_1, score, question_2, reasons
+FROM ({RESPONSE_DETAIL_SQL}) d"""
