@@ -75,3 +75,18 @@ def test_spread_rank_splits_a_dominant_group_over_tasks(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert parts > 1
     assert check[1] == (1, 18000, 18000, 18000) and check[2] == (1, 2000, 2000, 2000)
+
+
+def test_send_match_reuses_the_aggregates_partitioning(spark, data_dir):
+    # Without broadcasts, the join of first answers and first sends needs no shuffle of
+    # its own: both aggregates are already hash-partitioned on the answer key.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = listing.response_send_match(spark, os.path.join(data_dir, "sf0.001"))
+        df.write.format("noop").mode("overwrite").save()
+        plan = _plan(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan
+    assert plan.count("Exchange hashpartitioning") == 2
