@@ -96,14 +96,16 @@ FROM ranked"""
 
 
 def response_intake_stream(spark: SparkSession, root: str, work_dir: str | None = None,
-                           files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the posted responses into a response store and return the drained store."""
+                           files_per_trigger: int | None = None, state: str = "store") -> DataFrame:
+    """Stream the posted responses into a response store and return the drained store.
+
+    ``state`` is "store" (the store is the state) or "keyed" (Spark's keyed state)."""
     from ..streaming.intake import posted_responses_stream, run_intake_stream
     use_utc(spark)
     work_dir = work_dir or fresh_dir(spark, "response-intake-stream")
     stream = posted_responses_stream(spark, root, files_per_trigger, file_glob="responses.parquet")
     query = run_intake_stream(stream, read_table(spark, root, "campaigns"), work_dir,
-                              os.path.join(work_dir, "checkpoint"))
+                              os.path.join(work_dir, "checkpoint"), state=state)
     query.awaitTermination()
     return read_store(spark, os.path.join(work_dir, "store")).select(
         "tenant_id", "response_id", "campaign_id", "contact_id", "score", "band", "created_at")
@@ -127,14 +129,16 @@ QUALIFY row_number() OVER (PARTITION BY tenant_id, campaign_id, contact_id ORDER
 
 
 def band_counts_stream(spark: SparkSession, root: str, work_dir: str | None = None,
-                       files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the posted responses into per-day band counts and return the drained counts."""
+                       files_per_trigger: int | None = None, state: str = "store") -> DataFrame:
+    """Stream the posted responses into per-day band counts and return the drained counts.
+
+    ``state`` is "store" (counted rows kept as files) or "keyed" (Spark's keyed state)."""
     from ..streaming.band_counts import current_counts, run_band_counts_stream
     from ..streaming.intake import posted_responses_stream
     use_utc(spark)
     work_dir = work_dir or fresh_dir(spark, "band-counts-stream")
     stream = posted_responses_stream(spark, root, files_per_trigger, file_glob="responses.parquet")
-    run_band_counts_stream(stream, work_dir, os.path.join(work_dir, "checkpoint")).awaitTermination()
+    run_band_counts_stream(stream, work_dir, os.path.join(work_dir, "checkpoint"), state=state).awaitTermination()
     return current_counts(spark, work_dir)
 
 

@@ -55,10 +55,39 @@ def batch_changes(batch: DataFrame, counted: DataFrame) -> tuple[DataFrame, Data
     return new_rows, deltas
 
 
+def changes_by_keyed_state(stream: DataFrame) -> DataFrame:
+    """Count changes computed through Spark's keyed state (see ``keyed_state``)."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from .keyed_state import count_lowest, ship_with_plan
+    ship_with_plan()
+    scored = stream.withColumn("score", clean_score("score")).filter(F.col("score").isNotNull())
+    rows = scored.select(*ANSWER_KEY, "response_id", F.to_date("created_at").alias("day"),
+                         band("score").alias("band"))
+    return rows.groupBy(*ANSWER_KEY).applyInPandasWithState(
+        count_lowest, "tenant_id long, campaign_id long, day date, band string, delta long",
+        "response_id long, day date, band string", "append", GroupStateTimeout.NoTimeout)
+
+
 def run_band_counts_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
-                           processing_time: str | None = None):
-    """Start the stream; every micro-batch writes its counted rows and count changes."""
+                           processing_time: str | None = None, state: str = "store"):
+    """Start the stream; every micro-batch writes its count changes (and, with the default
+    ``state="store"``, its counted rows, which serve as the state). ``state="keyed"``
+    keeps the counted row per key in Spark's state store instead."""
     counted_dir, deltas_dir = os.path.join(out_dir, "counted"), os.path.join(out_dir, "deltas")
+    if state not in ("store", "keyed"):
+        raise ValueError(f"unknown state {state!r}")
+
+    def write_keyed_batch(batch: DataFrame, batch_id: int) -> None:
+        merged = batch.groupBy("tenant_id", "campaign_id", "day", "band").agg(F.sum("delta").alias("delta"))
+        merged.write.mode("overwrite").parquet(os.path.join(deltas_dir, f"batch_id={batch_id}"))
+
+    if state == "keyed":
+        writer = changes_by_keyed_state(stream).writeStream.foreachBatch(write_keyed_batch) \
+            .option("checkpointLocation", checkpoint_dir)
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+            processingTime=processing_time or "1 minute")
+        return writer.start()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -55,22 +55,51 @@ def label_batch(batch: DataFrame, campaigns: DataFrame, stored: DataFrame) -> Da
     return labelled.withColumn("status", status).drop("first_id", "stored_id")
 
 
+_LABELLED_COLUMNS = ["tenant_id", "campaign_id", "contact_id", "response_id", "user_id", "score", "reason_ids",
+                     "location", "created_at", "valid"]
+_LABELLED_SCHEMA = ("tenant_id long, campaign_id long, contact_id long, response_id long, user_id long, "
+                    "score int, reason_ids string, location string, created_at timestamp, valid boolean, "
+                    "status string")
+
+
+def labelled_by_keyed_state(stream: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Every posted row labelled through Spark's keyed state (see ``keyed_state``)."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from .keyed_state import keep_first_arrival, ship_with_plan
+    ship_with_plan()
+    checked = with_intake_checks(stream, campaigns).select(*_LABELLED_COLUMNS)
+    return checked.groupBy(*ANSWER_KEY).applyInPandasWithState(
+        keep_first_arrival, _LABELLED_SCHEMA, "kept_response_id long", "append", GroupStateTimeout.NoTimeout)
+
+
 def run_intake_stream(stream: DataFrame, campaigns: DataFrame, out_dir: str, checkpoint_dir: str,
-                      available_now: bool = True, processing_time: str | None = None):
+                      available_now: bool = True, processing_time: str | None = None, state: str = "store"):
     """Start the intake stream: kept answers go to ``out_dir/store``, every other row with
-    its status to ``out_dir/quarantine``, one folder per micro-batch."""
+    its status to ``out_dir/quarantine``, one folder per micro-batch.
+
+    ``state`` chooses where the kept answers are remembered: ``"store"`` compares each
+    micro-batch with the store itself (no Python, cost grows with the store);
+    ``"keyed"`` keeps them in Spark's state store (cost grows with the batch).
+    """
     store_dir, quarantine_dir = os.path.join(out_dir, "store"), os.path.join(out_dir, "quarantine")
+    if state not in ("store", "keyed"):
+        raise ValueError(f"unknown state {state!r}")
+    source = labelled_by_keyed_state(stream, campaigns) if state == "keyed" else stream
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        labelled = label_batch(batch, campaigns, stored_keys(spark, store_dir, batch_id)).persist()
+        if state == "keyed":
+            labelled = batch.persist()
+        else:
+            labelled = label_batch(batch, campaigns, stored_keys(spark, store_dir, batch_id)).persist()
         kept = labelled.filter(F.col("status") == "kept").withColumn("band", band("score")).select(*STORE_COLUMNS)
         kept.write.mode("overwrite").parquet(os.path.join(store_dir, f"batch_id={batch_id}"))
         (labelled.filter(F.col("status") != "kept").select(*ANSWER_KEY, "response_id", "status")
          .write.mode("overwrite").parquet(os.path.join(quarantine_dir, f"batch_id={batch_id}")))
         labelled.unpersist()
 
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    writer = source.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
     return writer.start()

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.compute as pc
+import pytest
 import pyarrow.parquet as pq
 
 from surveyspark.plans import intake
@@ -40,7 +41,8 @@ def _hide_last_commit(checkpoint: str) -> None:
         os.rename(crc, os.path.join(commits, f".replayed-{last}.crc"))
 
 
-def test_intake_stream_survives_restart_and_replay(spark, data_dir, scratch):
+@pytest.mark.parametrize("state", ["store", "keyed"])
+def test_intake_stream_survives_restart_and_replay(spark, data_dir, scratch, state):
     root = os.path.join(data_dir, "odd")
     source, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
     os.makedirs(source)
@@ -51,10 +53,10 @@ def test_intake_stream_survives_restart_and_replay(spark, data_dir, scratch):
         for path in staged[first:last]:
             os.link(path, os.path.join(source, os.path.basename(path)))
         stream = posted_responses_stream(spark, source, files_per_trigger=1)
-        run_intake_stream(stream, campaigns, out, checkpoint).awaitTermination()
+        run_intake_stream(stream, campaigns, out, checkpoint, state=state).awaitTermination()
     _hide_last_commit(checkpoint)
     stream = posted_responses_stream(spark, source, files_per_trigger=1)
-    run_intake_stream(stream, campaigns, out, checkpoint).awaitTermination()
+    run_intake_stream(stream, campaigns, out, checkpoint, state=state).awaitTermination()
     store = intake.read_store(spark, os.path.join(out, "store")).select(
         "tenant_id", "response_id", "campaign_id", "contact_id", "score", "band", "created_at")
     assert store.count() == store.select("tenant_id", "response_id").distinct().count()
@@ -62,7 +64,8 @@ def test_intake_stream_survives_restart_and_replay(spark, data_dir, scratch):
     assert not problems, "\n".join(problems)
 
 
-def test_band_counts_stream_is_independent_of_batches_and_restarts(spark, data_dir, scratch):
+@pytest.mark.parametrize("state", ["store", "keyed"])
+def test_band_counts_stream_is_independent_of_batches_and_restarts(spark, data_dir, scratch, state):
     root = os.path.join(data_dir, "odd")
     source, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
     os.makedirs(source)
@@ -72,10 +75,10 @@ def test_band_counts_stream_is_independent_of_batches_and_restarts(spark, data_d
         for path in staged[first:last]:
             os.link(path, os.path.join(source, os.path.basename(path)))
         stream = posted_responses_stream(spark, source, files_per_trigger=2)
-        run_band_counts_stream(stream, out, checkpoint).awaitTermination()
+        run_band_counts_stream(stream, out, checkpoint, state=state).awaitTermination()
     _hide_last_commit(checkpoint)
     stream = posted_responses_stream(spark, source, files_per_trigger=2)
-    run_band_counts_stream(stream, out, checkpoint).awaitTermination()
+    run_band_counts_stream(stream, out, checkpoint, state=state).awaitTermination()
     problems = compare(current_counts(spark, out), root, intake.BAND_COUNTS_STREAM_SQL)
     assert not problems, "\n".join(problems)
 
