@@ -170,3 +170,44 @@ SELECT tenant_id, coalesce(nullif(trim(location), ''), 'unknown') AS location,
        count(*) AS responses,
        100.0 * (count(*) FILTER (WHERE score >= 9) - count(*) FILTER (WHERE score <= 6)) / count(*) AS nps
 FROM clean GROUP BY ALL"""
+
+
+# Days after a contact's last invitation when an unanswered survey is reminded.
+REMINDER_DAYS = 3
+
+
+def campaign_reminder_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Reminders to queue: per sent campaign, every active invited contact without a valid
+    answer, the time of the last send that listed them, and the UTC date
+    ``REMINDER_DAYS`` days after it."""
+    from ..operators.responses import scored
+    from ..operators.sends import send_recipients
+    campaigns, users, sends, contacts, responses = _t(spark, root, "campaigns", "users", "sends", "contacts",
+                                                      "responses")
+    sent = sent_campaigns(campaigns, users).select(*CAMPAIGN_KEY).distinct()
+    last = (send_recipients(sends.join(sent, CAMPAIGN_KEY, "left_semi"), "created_at").groupBy(*ANSWER_KEY)
+            .agg(F.max("created_at").alias("last_sent_at")))
+    answered = scored(responses).filter(F.col("score").isNotNull()).select(*ANSWER_KEY)
+    active = contacts.filter("is_active").select("tenant_id", "contact_id", "email") \
+        .dropDuplicates(["tenant_id", "contact_id"])
+    return (last.join(answered, ANSWER_KEY, "left_anti").join(active, ["tenant_id", "contact_id"], "inner")
+            .select(*ANSWER_KEY, "email", "last_sent_at",
+                    F.date_add(F.to_date("last_sent_at"), REMINDER_DAYS).alias("remind_on")))
+
+
+CAMPAIGN_REMINDER_SCHEDULE_SQL = f"""
+WITH {SENT_CAMPAIGNS_CTE}, {SEND_RECIPIENTS_CTE},
+last AS (
+  SELECT r.tenant_id, r.campaign_id, r.contact_id, max(s.created_at) AS last_sent_at
+  FROM send_recipients r JOIN sends s ON s.tenant_id = r.tenant_id AND s.send_id = r.send_id
+  JOIN sent ON sent.tenant_id = r.tenant_id AND sent.campaign_id = r.campaign_id
+  GROUP BY ALL
+)
+SELECT l.tenant_id, l.campaign_id, l.contact_id, c.email, timezone('UTC', l.last_sent_at) AS last_sent_at,
+       CAST(CAST(timezone('UTC', l.last_sent_at) AS DATE) + INTERVAL {REMINDER_DAYS} DAY AS DATE) AS remind_on
+FROM last l
+JOIN (SELECT DISTINCT tenant_id, contact_id, email FROM contacts WHERE is_active) c USING (tenant_id, contact_id)
+WHERE NOT EXISTS (
+  SELECT 1 FROM responses x
+  WHERE x.tenant_id = l.tenant_id AND x.campaign_id = l.campaign_id AND x.contact_id = l.contact_id
+    AND regexp_full_match(trim(x.score), '[0-9]+') AND TRY_CAST(trim(x.score) AS INTEGER) BETWEEN 0 AND 10)"""
