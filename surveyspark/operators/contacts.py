@@ -61,16 +61,20 @@ def _active_keys(contacts: DataFrame):
     return emails, phones
 
 
+def _with_active_matches(keyed: DataFrame, contacts: DataFrame) -> DataFrame:
+    """``keyed`` (with email_key and phone_key) plus email_taken / phone_taken flags."""
+    emails, phones = _active_keys(contacts)
+    return keyed.join(emails, ["tenant_id", "email_key"], "left").join(phones, ["tenant_id", "phone_key"], "left")
+
+
 def contact_conflicts(records: DataFrame, contacts: DataFrame) -> DataFrame:
     """Flag records whose email or phone belongs to an active contact of the same tenant.
 
     Two equi-joins (one per key) instead of one join on ``email OR phone``, which
     would force a nested-loop join.
     """
-    emails, phones = _active_keys(contacts)
     keyed = records.withColumn("email_key", email_key("email")).withColumn("phone_key", phone_key("phone"))
-    flagged = (keyed.join(emails, ["tenant_id", "email_key"], "left")
-               .join(phones, ["tenant_id", "phone_key"], "left"))
+    flagged = _with_active_matches(keyed, contacts)
     e = F.coalesce("email_taken", F.lit(False))
     p = F.coalesce("phone_taken", F.lit(False))
     return flagged.select(*records.columns, e.alias("email_taken"), p.alias("phone_taken"), (e | p).alias("conflict"))
@@ -105,10 +109,11 @@ def import_decisions(records: DataFrame, contacts: DataFrame, max_rounds: int |
     checkpoint_root(records.sparkSession)
     keyed = (records.withColumn("email_key", email_key("email")).withColumn("phone_key", phone_key("phone"))
              .withColumn("pos", F.struct("upload_id", "line_no")))
-    conflicts = contact_conflicts(keyed.select(*UPLOAD_KEY, "email", "phone"), contacts) \
-        .select(*UPLOAD_KEY, "conflict")
+    conflict = F.coalesce(F.col("email_taken"), F.lit(False)) | F.coalesce(F.col("phone_taken"), F.lit(False))
+    flagged = _with_active_matches(keyed, contacts).withColumn("conflict", conflict) \
+        .drop("email_taken", "phone_taken")
     targets = reactivation_targets(contacts)
-    base = (keyed.join(conflicts, UPLOAD_KEY, "left").join(targets, ["tenant_id", "email_key"], "left")
+    base = (flagged.join(targets, ["tenant_id", "email_key"], "left")
             .withColumn("block_phone", F.when(F.col("reactivate_id").isNotNull(), F.col("stored_phone"))
                         .otherwise(F.col("phone_key"))))
     undecided = base.filter(~F.col("conflict")).select(
