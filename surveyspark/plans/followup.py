@@ -211,3 +211,48 @@ WHERE NOT EXISTS (
   SELECT 1 FROM responses x
   WHERE x.tenant_id = l.tenant_id AND x.campaign_id = l.campaign_id AND x.contact_id = l.contact_id
     AND regexp_full_match(trim(x.score), '[0-9]+') AND TRY_CAST(trim(x.score) AS INTEGER) BETWEEN 0 AND 10)"""
+
+
+def reason_trend_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Which complaints grow: per tenant, UTC month and reason option, how many clean
+    detractor answers chose it, out of all clean detractor answers of that month.
+
+    Reason ids resolve to the tenant's own option, else to the shared default for ids
+    1-20; unknown ids drop out; repeated ids in one answer count once.
+    """
+    from ..functions.parsing import distinct_ids
+    from ..operators.options import resolve_options
+    responses, options = _t(spark, root, "responses", "answer_options")
+    detractors = (clean_responses(responses, ["created_at", "response_id", "score", "reason_ids"])
+                  .filter(F.col("score") <= 6)
+                  .withColumn("month", F.trunc(F.to_date("created_at"), "month")))
+    totals = detractors.groupBy("tenant_id", "month").agg(F.count(F.lit(1)).alias("detractors"))
+    chosen = detractors.select("tenant_id", "month", "response_id",
+                               F.explode(distinct_ids("reason_ids")).alias("option_id"))
+    counted = (resolve_options(chosen, options).groupBy("tenant_id", "month", "option_id", "label")
+               .agg(F.count(F.lit(1)).alias("responses")))
+    return (counted.join(totals, ["tenant_id", "month"], "inner")
+            .select("tenant_id", "month", "option_id", "label", "responses", "detractors",
+                    (F.col("responses") / F.col("detractors")).alias("share")))
+
+
+REASON_TREND_BY_MONTH_SQL = f"""
+WITH {CLEAN_RESPONSES_CTE},
+d AS (SELECT *, CAST(date_trunc('month', CAST(timezone('UTC', created_at) AS DATE)) AS DATE) AS month
+      FROM clean WHERE score <= 6),
+totals AS (SELECT tenant_id, month, count(*) AS detractors FROM d GROUP BY ALL),
+chosen AS (
+  SELECT DISTINCT tenant_id, month, response_id, CAST(trim(tok) AS BIGINT) AS option_id
+  FROM d, unnest(string_split(coalesce(reason_ids, ''), ',')) AS u(tok)
+  WHERE regexp_full_match(trim(tok), '[0-9]+')),
+defaults AS (SELECT option_id, min(label) AS label FROM answer_options
+             WHERE tenant_id = 1 AND campaign_id = 0 AND option_id BETWEEN 1 AND 20 GROUP BY ALL),
+own AS (SELECT tenant_id, option_id, min(label) AS label FROM answer_options GROUP BY ALL),
+resolved AS (
+  SELECT c.*, coalesce(o.label, df.label) AS label
+  FROM chosen c LEFT JOIN own o USING (tenant_id, option_id) LEFT JOIN defaults df USING (option_id)
+  WHERE coalesce(o.label, df.label) IS NOT NULL)
+SELECT r.tenant_id, r.month, r.option_id, r.label, count(*) AS responses, any_value(t.detractors) AS detractors,
+       count(*) / any_value(t.detractors) AS share
+FROM resolved r JOIN totals t USING (tenant_id, month)
+GROUP BY r.tenant_id, r.month, r.option_id, r.label"""
