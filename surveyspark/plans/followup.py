@@ -13,7 +13,7 @@ from ..operators.responses import clean_responses
 from ..operators.sends import invitations
 from ..session import use_utc
 from ..sources.tables import read_table
-from .sqlparts import CLEAN_RESPONSES_CTE, SEND_RECIPIENTS_CTE, SENT_CAMPAIGNS_CTE
+from .sqlparts import CLEAN_RESPONSES_CTE, SEND_RECIPIENTS_CTE, SENT_CAMPAIGNS_CTE, band_sql
 
 
 def _t(spark: SparkSession, root: str, *names: str):
@@ -256,3 +256,43 @@ SELECT r.tenant_id, r.month, r.option_id, r.label, count(*) AS responses, any_va
        count(*) / any_value(t.detractors) AS share
 FROM resolved r JOIN totals t USING (tenant_id, month)
 GROUP BY r.tenant_id, r.month, r.option_id, r.label"""
+
+
+def contact_engagement_history(spark: SparkSession, root: str) -> DataFrame:
+    """Survey fatigue per active contact: campaigns that invited them, campaigns they
+    answered validly, when each last happened, and the band of their latest clean answer."""
+    from ..functions.scoring import band
+    from ..operators.sends import send_recipients
+    contacts, sends, responses = _t(spark, root, "contacts", "sends", "responses")
+    active = contacts.filter("is_active").select("tenant_id", "contact_id").distinct()
+    invited = (send_recipients(sends, "created_at").groupBy("tenant_id", "contact_id")
+               .agg(F.count_distinct("campaign_id").alias("invited_campaigns"),
+                    F.max("created_at").alias("last_invited_at")))
+    answered = (clean_responses(responses, ["created_at", "response_id", "score"])
+                .groupBy("tenant_id", "contact_id")
+                .agg(F.count(F.lit(1)).alias("answered_campaigns"),
+                     F.max(F.struct("created_at", "response_id", "score")).alias("_latest")))
+    out = (active.join(invited, ["tenant_id", "contact_id"], "left")
+           .join(answered, ["tenant_id", "contact_id"], "left"))
+    return out.select("tenant_id", "contact_id",
+                      F.coalesce("invited_campaigns", F.lit(0)).alias("invited_campaigns"),
+                      F.coalesce("answered_campaigns", F.lit(0)).alias("answered_campaigns"),
+                      "last_invited_at", F.col("_latest.created_at").alias("last_answered_at"),
+                      band(F.col("_latest.score")).alias("latest_band"))
+
+
+CONTACT_ENGAGEMENT_HISTORY_SQL = f"""
+WITH {CLEAN_RESPONSES_CTE}, {SEND_RECIPIENTS_CTE},
+act AS (SELECT DISTINCT tenant_id, contact_id FROM contacts WHERE is_active),
+inv AS (SELECT r.tenant_id, r.contact_id, count(DISTINCT r.campaign_id) AS invited_campaigns,
+               max(s.created_at) AS last_invited_at
+        FROM send_recipients r JOIN sends s ON s.tenant_id = r.tenant_id AND s.send_id = r.send_id GROUP BY ALL),
+ans AS (SELECT tenant_id, contact_id, count(*) AS answered_campaigns,
+               arg_max(created_at, (created_at, response_id)) AS last_answered_at,
+               arg_max(score, (created_at, response_id)) AS latest_score
+        FROM clean GROUP BY ALL)
+SELECT a.tenant_id, a.contact_id, coalesce(i.invited_campaigns, 0) AS invited_campaigns,
+       coalesce(n.answered_campaigns, 0) AS answered_campaigns,
+       timezone('UTC', i.last_invited_at) AS last_invited_at, timezone('UTC', n.last_answered_at) AS last_answered_at,
+       {band_sql('n.latest_score')} AS latest_band
+FROM act a LEFT JOIN inv i USING (tenant_id, contact_id) LEFT JOIN ans n USING (tenant_id, contact_id)"""
