@@ -296,3 +296,60 @@ SELECT a.tenant_id, a.contact_id, coalesce(i.invited_campaigns, 0) AS invited_ca
        timezone('UTC', i.last_invited_at) AS last_invited_at, timezone('UTC', n.last_answered_at) AS last_answered_at,
        {band_sql('n.latest_score')} AS latest_band
 FROM act a LEFT JOIN inv i USING (tenant_id, contact_id) LEFT JOIN ans n USING (tenant_id, contact_id)"""
+
+
+def campaign_option_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Which offered reasons are used: per campaign, follow-up question and offered option
+    (resolved as the survey page resolves it), how many clean answers of the question's
+    band chose it, out of all clean answers of that band, so unused options can be pruned."""
+    from ..functions.parsing import distinct_ids
+    from ..functions.scoring import band
+    from ..operators.options import resolve_options
+    campaigns, responses, options = _t(spark, root, "campaigns", "responses", "answer_options")
+    routes = F.array(*[F.struct(F.lit(q).alias("q"), F.lit(b).alias("band"), distinct_ids(f"option_ids_{q}").alias("ids"))
+                       for q, b in ((2, "promoter"), (3, "passive"), (4, "detractor"))])
+    offered = (campaigns.dropDuplicates(CAMPAIGN_KEY).select(*CAMPAIGN_KEY, F.explode(routes).alias("r"))
+               .select(*CAMPAIGN_KEY, F.col("r.q").cast("int").alias("followup_question_id"), F.col("r.band").alias("band"),
+                       F.explode("r.ids").alias("option_id")))
+    offered = resolve_options(offered, options).drop("source")
+    clean = clean_responses(responses, ["created_at", "response_id", "score", "reason_ids"]) \
+        .withColumn("band", band("score"))
+    totals = clean.groupBy(*CAMPAIGN_KEY, "band").agg(F.count(F.lit(1)).alias("band_responses"))
+    chosen = (clean.select(*CAMPAIGN_KEY, "band", F.explode(distinct_ids("reason_ids")).alias("option_id"))
+              .groupBy(*CAMPAIGN_KEY, "band", "option_id").agg(F.count(F.lit(1)).alias("times_chosen")))
+    out = (offered.join(chosen, CAMPAIGN_KEY + ["band", "option_id"], "left")
+           .join(totals, CAMPAIGN_KEY + ["band"], "left"))
+    return out.select(*CAMPAIGN_KEY, "followup_question_id", "band", "option_id", "label",
+                      F.coalesce("times_chosen", F.lit(0)).alias("times_chosen"),
+                      F.coalesce("band_responses", F.lit(0)).alias("band_responses"))
+
+
+CAMPAIGN_OPTION_USAGE_SQL = f"""
+WITH {CLEAN_RESPONSES_CTE},
+routes AS (SELECT * FROM (VALUES (2, 'promoter'), (3, 'passive'), (4, 'detractor')) v(q, band)),
+offered AS (
+  SELECT DISTINCT c.tenant_id, c.campaign_id, CAST(r.q AS INTEGER) AS followup_question_id, r.band,
+         CAST(trim(tok) AS BIGINT) AS option_id
+  FROM (SELECT DISTINCT * FROM campaigns) c CROSS JOIN routes r,
+       unnest(string_split(coalesce(CASE r.q WHEN 2 THEN c.option_ids_2 WHEN 3 THEN c.option_ids_3
+                                             ELSE c.option_ids_4 END, ''), ',')) AS u(tok)
+  WHERE regexp_full_match(trim(tok), '[0-9]+')),
+defaults AS (SELECT option_id, min(label) AS label FROM answer_options
+             WHERE tenant_id = 1 AND campaign_id = 0 AND option_id BETWEEN 1 AND 20 GROUP BY ALL),
+own AS (SELECT tenant_id, option_id, min(label) AS label FROM answer_options GROUP BY ALL),
+banded AS (SELECT *, {band_sql()} AS band FROM clean),
+totals AS (SELECT tenant_id, campaign_id, band, count(*) AS band_responses FROM banded GROUP BY ALL),
+chosen AS (
+  SELECT tenant_id, campaign_id, band, option_id, count(*) AS times_chosen
+  FROM (SELECT DISTINCT tenant_id, campaign_id, band, response_id, CAST(trim(tok) AS BIGINT) AS option_id
+        FROM banded, unnest(string_split(coalesce(reason_ids, ''), ',')) AS u(tok)
+        WHERE regexp_full_match(trim(tok), '[0-9]+'))
+  GROUP BY ALL)
+SELECT o.tenant_id, o.campaign_id, o.followup_question_id, o.band, o.option_id, coalesce(w.label, d.label) AS label,
+       coalesce(ch.times_chosen, 0) AS times_chosen, coalesce(t.band_responses, 0) AS band_responses
+FROM offered o
+LEFT JOIN own w USING (tenant_id, option_id) LEFT JOIN defaults d USING (option_id)
+LEFT JOIN chosen ch ON ch.tenant_id = o.tenant_id AND ch.campaign_id = o.campaign_id AND ch.band = o.band
+                   AND ch.option_id = o.option_id
+LEFT JOIN totals t ON t.tenant_id = o.tenant_id AND t.campaign_id = o.campaign_id AND t.band = o.band
+WHERE coalesce(w.label, d.label) IS NOT NULL"""
