@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every survey job relies on: UTC wall clock for dates, adaptive
 # execution for runtime join selection (small sides are broadcast only when their
@@ -72,8 +72,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder under the shared checkpoint folder for one job run."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
+    """A new, unused folder under the shared checkpoint folder for one job run.
+
+    It keeps the scheme of ``spark.checkpoint.dir`` (``hdfs:``, ``s3a:``, ``file:``).
+    """
+    return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` computed once, written to the shared folder and read back.
+
+    This cuts the lineage: a lost executor costs a read of the stored table, not
+    the work behind it.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
