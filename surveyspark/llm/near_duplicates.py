@@ -19,7 +19,6 @@ component already.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -33,9 +32,11 @@ from ..sources.tables import table_path
 from .words import by_bytes, mix, shingle_sets
 
 PERCENT = 75
-BUCKETS_PER_PARTITION = 4
 # Shingles travel as the low 6 bytes of their hashes: within two texts these stay distinct.
+# The upper 2 bytes then take the number of sets that hold a shingle, up to the largest
+# number that fits. Sorted as numbers, the shingles of a set so stand from rare to frequent.
 HASH_BYTES = 6
+MOST_HELD = (1 << 15) - 1
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -57,52 +58,56 @@ def shingle_counts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _dealt(docs: DataFrame, text_col: str, buckets: int) -> DataFrame:
-    """Blocks of shingles by bucket: the sets' names, sizes and counts, then all hashes."""
+    """Blocks of shingles by bucket: the names of their sets, how many each has there, all hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", 8 << 20):
             sets = {_set_id(s): s for s in shingle_sets(batch.column("text")) if len(s)}
             if not sets:
                 continue
-            names, sizes = np.array(list(sets), np.int64), np.array([len(s) for s in sets.values()], np.int32)
-            hashes = np.concatenate(list(sets.values()))
+            names, hashes = np.array(list(sets), np.int64), np.concatenate(list(sets.values()))
             bucket = ((hashes >> np.uint64(40)) % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
-            owner, short = np.repeat(np.arange(len(names)), sizes)[order], hashes[order].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
+            owner = np.repeat(np.arange(len(names)), [len(s) for s in sets.values()])[order]
+            short = hashes[order].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
             ends = np.cumsum(np.bincount(bucket, minlength=buckets))
             rows = []
             for k in np.flatnonzero(np.diff(ends, prepend=0)):
                 part = slice(ends[k - 1] if k else 0, ends[k])
                 of, count = np.unique(owner[part], return_counts=True)
-                rows.append((k, names[of].tobytes(), sizes[of].tobytes(), count.astype(np.int32).tobytes(), short[part].tobytes()))
+                of, count = np.repeat(of, -(-count // 255)), np.concatenate([[255] * ((c - 1) // 255) + [(c - 1) % 255 + 1] for c in count.tolist()])
+                rows.append((k, names[of].tobytes(), count.astype(np.uint8).tobytes(), short[part].tobytes()))
             yield pa.record_batch([pa.array(x) for x in zip(*rows)], schema=pa.schema(
-                [("bucket", pa.int32()), *((x, pa.binary()) for x in ("names", "sizes", "counts", "hashes"))]))
+                [("bucket", pa.int32()), *((x, pa.binary()) for x in ("names", "counts", "hashes"))]))
 
-    return docs.select(F.col(text_col).alias("text")).mapInArrow(
-        run, "bucket int, names binary, sizes binary, counts binary, hashes binary")
+    blocks = docs.select(F.col(text_col).alias("text")).mapInArrow(run, "bucket int, names binary, counts binary, hashes binary")
+    return blocks.repartitionById(buckets, F.col("bucket"))
 
 
-def _shared(table: pa.Table) -> pa.Table:
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shingles of one bucket that several sets hold: a row for each holder."""
-    read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    counts = read("counts", np.int32)
-    hashes = np.zeros((int(counts.sum()), 8), np.uint8)
-    hashes[:, :HASH_BYTES] = read("hashes", np.uint8).reshape(-1, HASH_BYTES)
+    blocks = [x for batch in batches for x in zip(*(batch.column(k).to_pylist() for k in ("names", "counts", "hashes")))]
+    if not blocks:
+        return
+    names, counts, packed = (np.frombuffer(b"".join(x), t) for x, t in zip(zip(*blocks), (np.int64, np.uint8, np.uint8)))
+    del blocks
+    hashes = np.zeros((len(packed) // HASH_BYTES, 8), np.uint8)
+    hashes[:, :HASH_BYTES] = packed.reshape(-1, HASH_BYTES)
     hashes = hashes.view(np.int64).ravel()
     order = np.argsort(hashes)
-    ordered = hashes[order]
-    same = ordered[1:] == ordered[:-1]
-    keep = order[np.append(same, False) | np.insert(same, 0, False)] if len(ordered) else order
-    owner = np.repeat(np.arange(len(counts)), counts)[keep]
-    names, sizes, hashes = read("names", np.int64)[owner], read("sizes", np.int32)[owner], hashes[keep]
+    same = np.diff(hashes[order]) == 0
+    keep = order[np.append(same, False) | np.insert(same, 0, False)]
+    names, hashes = np.repeat(names, counts)[keep], hashes[keep]
     order = np.lexsort((names, hashes))  # a set may come from several batches
-    names, sizes, hashes = names[order], sizes[order], hashes[order]
+    names, hashes = names[order], hashes[order]
     first = np.ones(len(names), bool)
-    first[1:] = (names[1:] != names[:-1]) | (hashes[1:] != hashes[:-1])
-    names, sizes, hashes = names[first], sizes[first], hashes[first]
+    first[1:] = (np.diff(names) != 0) | (np.diff(hashes) != 0)
+    names, hashes = names[first], hashes[first]
     _, group, held = np.unique(hashes, return_inverse=True, return_counts=True)
-    held = held[group].astype(np.int32)
-    many = held > 1
-    return pa.table({"set_id": names[many], "n": sizes[many], "held": held[many], "shingle": hashes[many]})
+    held = held[group]
+    ranked = hashes | np.minimum(held, MOST_HELD) << 8 * HASH_BYTES
+    for k in range(0, len(names), 1 << 17):
+        part = slice(k, k + (1 << 17))
+        yield pa.record_batch([names[part], ranked[part]], names=["set_id", "shingle"]).filter(pa.array(held[part] > 1))
 
 
 def _described(sets: DataFrame, percent: int) -> DataFrame:
@@ -117,14 +122,13 @@ def _described(sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             shared, shingles, signatures, prefixes = [], [], [], []
             for n, held in zip(batch.column("n").to_pylist(), batch.column("held")):
-                count, shingle = (held.values.field(k).to_numpy() for k in (0, 1))
+                ranked = np.sort(held.values.to_numpy())
                 bits = 1 << max(6, (4 * n - 1).bit_length())
-                odd = np.bincount((shingle.view(np.uint64) >> np.uint64(8)) % np.uint64(bits), minlength=bits) & 1
-                need = -(-percent * n // 100)
-                shared.append(len(shingle))
-                shingles.append(np.sort(shingle).tobytes())
+                odd = np.bincount((ranked >> 8) % bits, minlength=bits) & 1
+                shared.append(len(ranked))
+                shingles.append(ranked.tobytes())
                 signatures.append(np.packbits(odd.astype(np.uint8)).tobytes())
-                prefixes.append(shingle[np.lexsort((shingle, count))][:len(shingle) - need + 1])
+                prefixes.append(ranked[:len(ranked) - -(-percent * n // 100) + 1])
             yield pa.record_batch([batch.column("set_id"), batch.column("n"), pa.array(shared, pa.int64()), pa.array(shingles, pa.binary()),
                                    pa.array(signatures, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
                                   names=["set_id", "n", "shared", "shingles", "signature", "prefix"])
@@ -161,42 +165,60 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return passing(passing(pairs, "signature", _overlap_bound), "shingles", _overlap)
 
 
-def linked_sets(docs: DataFrame, text_col: str = "text", percent: int = PERCENT) -> DataFrame:
-    """(node, component) over the shingle sets that link with another set."""
-    buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    held = _dealt(docs, text_col, buckets).groupBy("bucket").applyInArrow(
-        _shared, "set_id long, n int, held int, shingle long")
-    could_link = (held.groupBy("set_id").agg(F.max("n").cast("long").alias("n"), F.collect_list(F.struct("held", "shingle")).alias("held"))
-                  .filter(100 * F.size("held") >= percent * F.col("n")))
-    sets = stored(_described(could_link, percent), "shingle-sets")
+def _tiles(sets: DataFrame, percent: int) -> DataFrame:
+    """Sets by prefix shingle and size band: (shingle, band, set_id, n, own, left).
+
+    A band reaches from one power of two to the next; sets near its upper end are in the
+    next one too, as partners may be. Copies share many prefix shingles, so of the tiles
+    with the same sets only the one with the rarest shingle is kept, and none with one set.
+    """
+    low = F.floor(F.log2("n"))
+    bands = F.when(100 * F.col("n") >= percent * F.pow(F.lit(2), low + 1), F.array(low, low + 1)).otherwise(F.array(low))
+    rows = (sets.select("set_id", "n", "shared", bands.alias("bands"), F.posexplode("prefix").alias("place", "shingle"))
+            .select("shingle", F.explode("bands").alias("band"), "set_id", F.col("n").cast("int").alias("n"),
+                    (F.col("n") - F.col("shared")).cast("int").alias("own"), (F.col("shared") - F.col("place")).cast("int").alias("left")))
+    members = (rows.groupBy("shingle", "band").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("set_id")).alias("xor"))
+               .filter("size > 1").groupBy("band", "size", "xor").agg(F.min("shingle").alias("shingle")))
+    return rows.join(members.select("shingle", "band"), ["shingle", "band"])
+
 
-    # Partners differ in size by a quarter at most, so by one band at most.
-    band = F.floor(F.log("n") / math.log(100 / percent)) if percent < 100 else F.col("n")
-    tile = ["shingle", "band"]
-    tiles = stored(sets.select("set_id", "n", "shared", band.alias("low"), F.posexplode("prefix").alias("place", "shingle"))
-                   .select("set_id", "n", (F.col("n") - F.col("shared")).alias("own"), (F.col("shared") - F.col("place")).alias("left"),
-                           "shingle", F.explode(F.array("low", F.col("low") + 1)).alias("band")), "tiles")
+def linked_sets(docs: DataFrame, counts: DataFrame, text_col: str = "text", percent: int = PERCENT) -> DataFrame:
+    """(set_id, component) over the shingle sets of ``docs`` that link with another set.
+
+    counts: (set_id, n), the size of each set.
+    """
+    held = _dealt(docs, text_col, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).mapInArrow(
+        _shared, "set_id long, shingle long")
+    could_link = (held.groupBy("set_id").agg(F.collect_list("shingle").alias("held")).join(counts, "set_id")
+                  .filter(100 * F.size("held") >= percent * F.col("n")).select("set_id", "n", "held"))
+    sets = stored(_described(could_link, percent), "shingle-sets")
+    tiles, tile = stored(_tiles(sets, percent), "tiles"), ["shingle", "band"]
 
     def near_sizes(x: str, y: str):
         return 100 * F.least(x, y) >= percent * F.greatest(x, y)
 
-    hubs = tiles.groupBy(*tile).agg(F.min(F.struct("own", "set_id", "n")).alias("hub"), F.count("*").alias("size")).filter("size > 1")
+    hubs = tiles.groupBy(*tile).agg(F.min(F.struct("own", "set_id", "n")).alias("hub"))
     spokes = (tiles.join(hubs, tile).filter("set_id != hub.set_id").filter(near_sizes("n", "hub.n"))
               .select(F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b")).distinct())
-    links = stored(_compare(spokes, sets, percent), "links")
+    parts = stored(connected_components(_compare(spokes, sets, percent)).withColumnRenamed("node", "set_id"), "components")
 
-    parts = connected_components(links).select(F.col("node").alias("set_id"), "component")
-    placed = stored(tiles.join(parts, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "tiles")
+    placed = tiles.join(parts, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     main = (placed.groupBy(*tile, "component").count().groupBy(*tile)
             .agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).filter("parts > 1")
             .select(*tile, F.col("main.component").alias("main")))
-    apart = placed.join(main, tile)
+    apart = stored(placed.join(main, tile), "tiles")
     # Where a pair's first common shingle stands, what is left of either set bounds the overlap.
     least = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / (100 + percent))
     rest = (apart.filter("component != main").alias("x").join(apart.alias("y"), tile).filter("x.component != y.component")
             .filter(near_sizes("x.n", "y.n")).filter(F.least("x.left", "y.left") >= least)
             .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
-    return connected_components(links.unionByName(_compare(rest, sets, percent)))
+    links = _compare(rest, sets, percent)
+    for x in ("a", "b"):
+        links = links.join(parts.withColumnRenamed("set_id", x), x, "left").withColumn(x, F.coalesce("component", x)).drop("component")
+    joined = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    everyone = parts.unionByName(joined.select(F.col("component").alias("set_id"), "component")).distinct()
+    return (everyone.join(joined, "component", "left").select("set_id", F.coalesce("whole", "component").alias("component"))
+            .groupBy("set_id").agg(F.min("component").alias("component")))
 
 
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -209,9 +231,9 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     that repeat stay, each with the same result. Other columns are ignored.
     """
     counts = stored(shingle_counts(docs, id_col, text_col), "shingle-counts")
-    linked = linked_sets(docs, text_col, percent)
-    classes = counts.filter("set_id is not null").groupBy("set_id").agg(F.min("id").alias("first"))
-    classes = classes.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+    classes = counts.filter("set_id is not null").groupBy("set_id").agg(F.min("id").alias("first"), F.max("n_shingles").alias("n"))
+    linked = linked_sets(docs, classes.select("set_id", "n"), text_col, percent)
+    classes = classes.join(linked, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     smallest = classes.groupBy("component").agg(F.min("first").alias("component_id"))
     named = classes.join(smallest, "component").select("set_id", "component_id")
