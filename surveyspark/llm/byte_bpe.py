@@ -36,6 +36,18 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in file if line.strip())}
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed numbers; bytes of equal weight stand together, which packs better."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+    return len(planes).to_bytes(8) + pa.Codec("zstd", compression_level=3).compress(planes, asbytes=True)
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    size = int.from_bytes(packed[:8])
+    planes = pa.Codec("zstd").decompress(packed[8:], size, asbytes=True) if size else b""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def _blocks(docs: DataFrame, id_col: str, text_col: str, buckets: int) -> DataFrame:
     """Rows of two kinds: texts as numbers of words (bucket is null), and the words of a bucket.
 
@@ -47,7 +59,6 @@ def _blocks(docs: DataFrame, id_col: str, text_col: str, buckets: int) -> DataFr
         split = regex.compile(SPLIT_PATTERN).findall
         schema = pa.schema([("block", pa.string()), ("bucket", pa.int32()), ("ids", pa.list_(pa.int64())),
                             *((x, pa.binary()) for x in ("sizes", "words", "order"))])
-        packed = pa.Codec("zstd", compression_level=3)
         number: dict[str, int] = {}
         name, size = uuid.uuid4().hex, 0
 
@@ -58,7 +69,8 @@ def _blocks(docs: DataFrame, id_col: str, text_col: str, buckets: int) -> DataFr
             bucket = np.fromiter((int.from_bytes(hashlib.blake2b(x, digest_size=4).digest()) for x in texts), np.int64, len(texts)) % buckets
             order = np.argsort(bucket, kind="stable")
             ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            rows = [(name, k, None, lengths[own].tobytes(), b"".join([texts[i] for i in own]), own.astype(np.int32).tobytes())
+            rows = [(name, k, None, _pack(lengths[own]), _pack(np.frombuffer(b"".join([texts[i] for i in own]), np.uint8)),
+                     _pack(np.diff(own, prepend=0).astype(np.int32)))
                     for k in range(buckets) if len(own := order[ends[k]:ends[k + 1]])]
             return pa.record_batch([pa.array(x, f.type) for x, f in zip(zip(*rows), schema)], schema=schema)
 
@@ -72,11 +84,8 @@ def _blocks(docs: DataFrame, id_col: str, text_col: str, buckets: int) -> DataFr
                 number[token] = len(number)
             order = np.fromiter(map(number.__getitem__, found), np.int32, len(found))
             size += batch.get_total_buffer_size() if batch.num_rows == 1 else 2 << 20
-            # Bytes of equal weight stand together, which packs better.
-            flat = order.view(np.uint8).reshape(-1, 4).T.tobytes()
             yield pa.record_batch([pa.array([x], f.type) for x, f in zip(
-                (name, None, batch.column("id").to_pylist(), np.array(sizes, np.int64).tobytes(), None,
-                 packed.compress(flat, asbytes=True)), schema)], schema=schema)
+                (name, None, batch.column("id").to_pylist(), _pack(np.array(sizes, np.int64)), None, _pack(order)), schema)], schema=schema)
             if len(number) >= BLOCK_WORDS or size >= BLOCK_BYTES:
                 if number:
                     yield words()
@@ -98,15 +107,14 @@ def _encoded(words: DataFrame, ranks) -> DataFrame:
         for batch in batches:
             sizes, ids = [], []
             for lengths, text in zip(batch.column("sizes").to_pylist(), batch.column("words").to_pylist()):
-                ends = np.cumsum(np.frombuffer(lengths, np.int32)).tolist()
-                rows = []
+                ends, text, rows = np.cumsum(_unpack(lengths, np.int32)).tolist(), _unpack(text, np.uint8).tobytes(), []
                 for start, end in zip([0, *ends], ends):
                     word = text[start:end]
                     if word not in known:
                         known[word] = np.array(encode(word.decode()), np.uint32).tobytes()
                     rows.append(known[word])
-                sizes.append(np.array([len(x) // 4 for x in rows], np.int32).tobytes())
-                ids.append(b"".join(rows))
+                sizes.append(_pack(np.array([len(x) // 4 for x in rows], np.int32)))
+                ids.append(_pack(np.frombuffer(b"".join(rows), np.uint32)))
             yield batch.set_column(3, "sizes", pa.array(sizes, pa.binary())).set_column(4, "words", pa.array(ids, pa.binary()))
 
     return words.mapInArrow(run, _BLOCKS)
@@ -133,15 +141,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     def together(table: pa.Table) -> pa.Table:
         is_text = table.column("words").is_null()
         words, texts = table.filter(pa.compute.invert(is_text)), table.filter(is_text)
-        join = lambda name, kind: np.frombuffer(b"".join(words.column(name).to_pylist()), kind)
-        number, size, ids = join("order", np.int32), join("sizes", np.int32).astype(np.int64), join("words", np.uint32)
+        join = lambda name, kind: np.concatenate([np.empty(0, kind), *(_unpack(x, kind) for x in words.column(name).to_pylist())])
+        number = np.concatenate([np.empty(0, np.int64), *(np.cumsum(_unpack(x, np.int32)) for x in words.column("order").to_pylist())])
+        size, ids = join("sizes", np.int32).astype(np.int64), join("words", np.uint32)
         starts, sizes = np.empty(len(number), np.int64), np.empty(len(number), np.int64)
         starts[number], sizes[number] = np.cumsum(size) - size, size
         out_ids, out = [], []
         for names, counts, order in zip(texts.column("ids").to_pylist(), texts.column("sizes").to_pylist(), texts.column("order").to_pylist()):
-            counts = np.frombuffer(counts, np.int64)
-            flat = pa.Codec("zstd").decompress(order, 4 * int(counts.sum()), asbytes=True) if counts.sum() else b""
-            order = np.ascontiguousarray(np.frombuffer(flat, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+            counts, order = _unpack(counts, np.int64), _unpack(order, np.int32)
             tokens = ids[_flat(starts[order], sizes[order])]
             ends = np.concatenate([[0], np.cumsum(sizes[order])])[np.concatenate([[0], np.cumsum(counts)])]
             out_ids += names
