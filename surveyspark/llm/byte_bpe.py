@@ -26,7 +26,7 @@ from .words import by_bytes
 # Contractions, words, numbers, other signs (each with one leading space), white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_WORDS = 1 << 19
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 _BLOCKS = "block string, bucket int, ids array<long>, sizes binary, words binary, order binary"
 
 

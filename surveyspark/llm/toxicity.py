@@ -24,17 +24,17 @@ from pyspark.sql import functions as F
 from ..sources.tables import table_path
 from .words import by_bytes
 
-LETTERS = 64  # codes: 0 for what is no letter, a-z, others by a hash; the last marks a word's ends
+LETTERS = 40  # codes: 0 for what is no letter, a-z, others by a hash; the last marks a word's ends
 SPAN = 6  # letters from the first to the last of a triple, gaps included
 DISCOUNT = 0.6  # for each letter skipped
 PIECE = 16  # longer words are scored in overlapping pieces of this length
 LANDMARKS = 256
 COST = 100.0
-TEXTS_PER_CLASS = 1500
+TEXTS_PER_CLASS = 1200
 THRESHOLD = 0.3
 KEPT_WORDS = 1 << 20
 _TRIPLES = [(j, k, DISCOUNT ** (k - 2)) for k in range(2, SPAN) for j in range(1, k)]
-_CODES = np.array([ord(c) - 96 if "a" <= c <= "z" else 27 + ord(c) * 40503 % 36 if c.isalpha() else 0 for c in map(chr, range(1 << 16))], np.int64)
+_CODES = np.array([ord(c) - 96 if "a" <= c <= "z" else 27 + ord(c) * 40503 % 12 if c.isalpha() else 0 for c in map(chr, range(1 << 16))], np.int64)
 
 
 def pieces_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +140,7 @@ def train(toxic: list[list[str]], clean: list[list[str]], seed: int = 1) -> Word
         features = np.concatenate([weigh(pieces[k:k + 2048], table) for k in range(0, len(pieces), 2048)]) @ nystrom
         cost = np.where(label > 0, COST * max(1, (label < 0).sum() / (label > 0).sum()) ** 0.5, COST)
         weights = _support_vectors(features, label, cost)
-        machine = WordMachine((table @ (nystrom @ weights[:-1])).astype(np.float32), float(weights[-1]))
+        machine = WordMachine((table @ (nystrom @ weights[:-1]).astype(np.float32)), float(weights[-1]))
         # Clean words near the margin are learned from next, and toxic texts' worst words if none is beyond it.
         margins = machine.margins(words)
         hard = list(dict.fromkeys([innocent[k] for k in np.argsort(-margins[[number[w] for w in innocent]])[:4000]] + innocent[:2000]))
