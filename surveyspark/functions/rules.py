@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 # Form email shape: one '@' with text before it, a dot after it with text on both
 # sides, no white space.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 # Send form shape: exactly one '@' and a dot somewhere after it.
-EMAIL_AT_DOT_PATTERN = r"^[^@]*@[^@]*\.[^@]*$"
+EMAIL_AT_DOT_PATTERN = r"^[^@]*@[^@]*\.[^@]*\z"
 # Sign-up form shape: exactly one '@' with text before it and a dot after it.
-EMAIL_SIGNUP_PATTERN = r"^[^@]+@[^@]*\.[^@]*$"
-TEN_DIGITS = "^[0-9]{10}$"
+EMAIL_SIGNUP_PATTERN = r"^[^@]+@[^@]*\.[^@]*\z"
+TEN_DIGITS = r"^[0-9]{10}\z"
 
 
 def errors_column(rules: Sequence[tuple[str, Column]]) -> Column:

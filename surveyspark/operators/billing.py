@@ -23,7 +23,8 @@ def subscription_apply(privileges: DataFrame, activations: DataFrame, payments:
     access ids 1-9. A payment (tenant_id, privilege_id, plan_id, plan_multiplier,
     capture_status, order_status, paid_at) counts only when capture and order are
     both COMPLETED. Each event sets the expiry to its time plus duration x multiplier
-    days, replacing the old expiry; the latest event per privilege wins.
+    days, replacing the old expiry; the latest event per privilege wins. An activation
+    without a privilege creates one; a payment alone doesn't.
     """
     trial = activations.select("tenant_id", "privilege_id", F.lit(TRIAL_PLAN_ID).cast("bigint").alias("plan_id"),
                                F.lit(1).alias("plan_multiplier"), F.col("activated_at").alias("at"),
@@ -33,8 +34,10 @@ def subscription_apply(privileges: DataFrame, activations: DataFrame, payments:
         F.lit(None).cast("array<bigint>").alias("grant_ids"))
     events = trial.unionByName(paid).join(plans.select("plan_id", "duration_days"), "plan_id", "left")
     last = events.groupBy("tenant_id", "privilege_id").agg(
-        F.max_by(F.struct("plan_id", "plan_multiplier", "at", "duration_days", "grant_ids"), F.col("at")).alias("e"))
-    joined = privileges.join(last, ["tenant_id", "privilege_id"], "left")
+        F.max_by(F.struct("plan_id", "plan_multiplier", "at", "duration_days", "grant_ids"), F.col("at")).alias("e"),
+        F.max("grant_ids").alias("grants"))
+    joined = (privileges.withColumn("known", F.lit(True)).join(last, ["tenant_id", "privilege_id"], "full")
+              .filter("known or grants is not null"))
     hit = F.col("e").isNotNull()
     return joined.select(
         "tenant_id", "privilege_id",
@@ -43,7 +46,7 @@ def subscription_apply(privileges: DataFrame, activations: DataFrame, payments:
         F.when(hit, F.col("e.at")).otherwise(F.col("subscribed_at")).alias("subscribed_at"),
         F.when(hit, _expiry(F.col("e.at"), F.col("e.duration_days") * F.col("e.plan_multiplier")))
         .otherwise(F.col("expires_at")).alias("expires_at"),
-        F.coalesce(F.when(hit, F.col("e.grant_ids")), F.col("access_ids")).alias("access_ids"))
+        F.coalesce("grants", "access_ids").alias("access_ids"))
 
 
 def subscription_status(privileges: DataFrame, plans: DataFrame, as_of: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from .ranking import spread_rank
 # Import form: names of letters in any script (with their combining marks), digits
 # and spaces; an email of 6-50 characters with one '@', a dot after it, no spaces.
 IMPORT_NAME_PATTERN = r"^[\p{L}\p{M}0-9 ]+$"
-IMPORT_EMAIL_PATTERN = r"^[^@\s]*@[^@\s]*\.[^@\s]*$"
+IMPORT_EMAIL_PATTERN = r"^[^@\s]*@[^@\s]*\.[^@\s]*\z"
 
 
 def email_key(c) -> Column:
@@ -37,8 +37,8 @@ def contact_validate(contacts: DataFrame) -> DataFrame:
     """Contact-form rules per stored contact: ASCII-letter names, a 10-digit phone, a
     well-formed email of 6-50 characters. ``errors`` lists broken rules in order."""
     rules = [
-        ("first_name", F.col("first_name").rlike("^[A-Za-z]+$")),
-        ("last_name", F.col("last_name").rlike("^[A-Za-z]+$")),
+        ("first_name", F.col("first_name").rlike(r"^[A-Za-z]+\z")),
+        ("last_name", F.col("last_name").rlike(r"^[A-Za-z]+\z")),
         ("phone", F.col("phone").rlike(TEN_DIGITS)),
         ("email", F.char_length("email").between(6, 50) & F.col("email").rlike(EMAIL_PATTERN)),
     ]

@@ -23,7 +23,8 @@ def ipv4_number(c: Column) -> Column:
 
 def geolocate(df: DataFrame, ip_col: str, ip_ranges: DataFrame) -> DataFrame:
     """Add ``country``: the range of ``ip_ranges`` (ip_from, ip_to, country; ranges do not
-    overlap) holding the address, else 'Local'.
+    overlap) holding the address, else 'Local'. Of a forwarded list, the first address
+    counts: the client's own.
 
     A range join written as a left equi-join on a 16-bit bucket with ``between`` as the
     extra join condition: each range is listed once per bucket it covers, so no
@@ -34,7 +35,7 @@ def geolocate(df: DataFrame, ip_col: str, ip_ranges: DataFrame) -> DataFrame:
         F.col("ip_from").alias("_from"), F.col("ip_to").alias("_to"), F.col("country").alias("_country"),
         F.explode(F.sequence(F.floor(F.col("ip_from") / shift).cast("bigint"),
                              F.floor(F.col("ip_to") / shift).cast("bigint"))).alias("_rbucket"))
-    keyed = df.withColumn("_ip", ipv4_number(F.col(ip_col))) \
+    keyed = df.withColumn("_ip", ipv4_number(F.substring_index(ip_col, ",", 1))) \
         .withColumn("_bucket", F.floor(F.col("_ip") / shift).cast("bigint"))
     cond = (F.col("_bucket") == F.col("_rbucket")) & F.col("_ip").between(F.col("_from"), F.col("_to"))
     return (keyed.join(buckets, cond, "left")

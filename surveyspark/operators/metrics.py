@@ -123,14 +123,17 @@ def tenant_nps_overview(contacts: DataFrame, campaigns: DataFrame, users: DataFr
                       nps().alias("nps"), response_rate().alias("response_rate"))
 
 
-def approx_distinct_recipients(sends: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct listed ids per campaign (relative standard error ``rsd``).
+def approx_distinct_recipients(sends: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Estimated distinct listed ids of every campaign having sends; 0 where lists are empty.
 
-    Mergeable sketches per partition: no shuffle of raw ids, so it suits send logs
-    of any size.
+    HyperLogLog sketches of up to 2**log2_size bytes merge per partition, so no raw ids are
+    shuffled. They hold small sets as they are, so small campaigns get their true number;
+    the relative standard error of large ones is 0.8 % at the default size.
     """
-    return send_recipients(sends).groupBy(*CAMPAIGN_KEY).agg(
-        F.approx_count_distinct("contact_id", rsd).cast("double").alias("recipients_estimate"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("contact_id", F.lit(log2_size)))
+    reached = send_recipients(sends).groupBy(*CAMPAIGN_KEY).agg(estimate.cast("double").alias("recipients_estimate"))
+    return (sends.select(*CAMPAIGN_KEY).distinct().join(reached, CAMPAIGN_KEY, "left")
+            .select(*CAMPAIGN_KEY, F.coalesce("recipients_estimate", F.lit(0.0)).alias("recipients_estimate")))
 
 
 def approx_latency_median(matched: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import contacts as ops
-from ..session import fresh_dir, use_utc
+from ..session import fresh_dir, stored, use_utc
 from ..sources.tables import read_table
 from ..sources.uploads import UPLOAD_KEY, contact_records, data_lines
 
@@ -121,12 +121,12 @@ def contact_import_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contact_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The next contacts table after applying accepted upload records."""
+    """The next contacts table after applying accepted upload records, as written."""
     uploads, contacts = _t(spark, root, "contact_uploads", "contacts")
     records = ops.trimmed_records(contact_records(uploads))
     decisions = ops.import_decisions(records, contacts)
     next_contacts, _ = ops.contact_upsert(decisions, contacts)
-    return next_contacts.select("tenant_id", "contact_id", "name", "phone", "email", "is_active", "action")
+    return stored(next_contacts, "next-contacts").select("tenant_id", "contact_id", "name", "phone", "email", "is_active", "action")
 
 
 def contact_import(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.campaigns import sent_campaigns
+from ..operators.campaigns import newest_first, sent_campaigns
 from ..operators.common import ANSWER_KEY, CAMPAIGN_KEY
 from ..operators.options import with_reason_labels
 from ..operators.ranking import spread_rank
 from ..operators.responses import clean_responses
-from ..operators.sends import invitations
+from ..operators.sends import invitations, response_send_match, with_latency
 from ..session import use_utc
 from ..sources.tables import read_table
 from .sqlparts import CLEAN_RESPONSES_CTE, SEND_RECIPIENTS_CTE, SENT_CAMPAIGNS_CTE, band_sql
@@ -353,3 +353,46 @@ LEFT JOIN chosen ch ON ch.tenant_id = o.tenant_id AND ch.campaign_id = o.campaig
                    AND ch.option_id = o.option_id
 LEFT JOIN totals t ON t.tenant_id = o.tenant_id AND t.campaign_id = o.campaign_id AND t.band = o.band
 WHERE coalesce(w.label, d.label) IS NOT NULL"""
+
+
+def campaign_response_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Each campaign's responses to browse, newest first, with the score as posted.
+
+    Only responses of the tenant's own staff accounts are listed. Ranks are computed
+    without putting a campaign into one task.
+    """
+    responses, users = _t(spark, root, "responses", "users")
+    rows = responses.distinct().join(users.select("tenant_id", "user_id"), ["tenant_id", "user_id"], "left_semi")
+    return newest_first(rows.select(*ANSWER_KEY, "response_id", "score", "created_at"), CAMPAIGN_KEY, id_col="response_id").select(
+        "tenant_id", "campaign_id", "response_id", "contact_id", "score", "created_at", "rank")
+
+
+CAMPAIGN_RESPONSE_FEED_SQL = """
+SELECT tenant_id, campaign_id, response_id, contact_id, score, timezone('UTC', created_at) AS created_at,
+       row_number() OVER (PARTITION BY tenant_id, campaign_id ORDER BY created_at DESC, response_id DESC) AS rank
+FROM (SELECT DISTINCT * FROM responses) r
+WHERE EXISTS (SELECT 1 FROM users u WHERE u.tenant_id = r.tenant_id AND u.user_id = r.user_id)"""
+
+
+def location_response_latency(spark: SparkSession, root: str) -> DataFrame:
+    """The exact median time from invitation to answer per tenant and respondent location.
+
+    Equal latencies are counted first, so the median works on their distinct values.
+    """
+    responses, sends = _t(spark, root, "responses", "sends")
+    clean = clean_responses(responses, ["created_at", "response_id", "location"])
+    located = clean.withColumn("location", F.coalesce(F.nullif(F.trim("location"), F.lit("")), F.lit("unknown")))
+    counted = (with_latency(response_send_match(located, sends)).filter("latency_seconds is not null")
+               .groupBy("tenant_id", "location", "latency_seconds").count())
+    return counted.groupBy("tenant_id", "location").agg(F.sum("count").alias("matched"),
+                                                        F.percentile("latency_seconds", 0.5, F.col("count")).alias("median_seconds"))
+
+
+LOCATION_RESPONSE_LATENCY_SQL = f"""
+WITH {CLEAN_RESPONSES_CTE}, {SEND_RECIPIENTS_CTE},
+first_send AS (SELECT tenant_id, campaign_id, contact_id, min(send_id) AS send_id FROM send_recipients GROUP BY ALL)
+SELECT c.tenant_id, coalesce(nullif(trim(c.location), ''), 'unknown') AS location, count(*) AS matched,
+       median(CAST(trunc((epoch_us(c.created_at) - epoch_us(s.created_at)) / 1e6) AS BIGINT)) AS median_seconds
+FROM clean c JOIN first_send f USING (tenant_id, campaign_id, contact_id)
+JOIN (SELECT DISTINCT tenant_id, send_id, created_at FROM sends) s ON s.tenant_id = f.tenant_id AND s.send_id = f.send_id
+GROUP BY ALL"""

@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from ..operators.intake import STORE_COLUMNS, intake_batch
 from ..session import fresh_dir, use_utc
-from ..sources.tables import read_table
+from ..sources.tables import path_kind, read_table, table_path
 from .sqlparts import band_sql
 
 # Schema of the response store: the kept rows plus the batch that wrote them.
@@ -25,7 +25,7 @@ STORE_SCHEMA = StructType([
 
 def read_store(spark: SparkSession, store_dir: str, exclude_batch: int | None = None) -> DataFrame:
     """The kept responses in ``store_dir`` (empty when none), optionally without one batch."""
-    if not os.path.isdir(store_dir):
+    if path_kind(spark, store_dir) is None:
         return spark.createDataFrame([], STORE_SCHEMA)
     df = spark.read.schema(STORE_SCHEMA).parquet(store_dir)
     if exclude_batch is not None:
@@ -100,10 +100,10 @@ def response_intake_stream(spark: SparkSession, root: str, work_dir: str | None
     """Stream the posted responses into a response store and return the drained store.
 
     ``state`` is "store" (the store is the state) or "keyed" (Spark's keyed state)."""
-    from ..streaming.intake import posted_responses_stream, run_intake_stream
+    from ..streaming.intake import responses_table_stream, run_intake_stream
     use_utc(spark)
     work_dir = work_dir or fresh_dir(spark, "response-intake-stream")
-    stream = posted_responses_stream(spark, root, files_per_trigger, file_glob="responses.parquet")
+    stream = responses_table_stream(spark, table_path(root, "responses"), files_per_trigger)
     query = run_intake_stream(stream, read_table(spark, root, "campaigns"), work_dir,
                               os.path.join(work_dir, "checkpoint"), state=state)
     query.awaitTermination()
@@ -134,10 +134,10 @@ def band_counts_stream(spark: SparkSession, root: str, work_dir: str | None = No
 
     ``state`` is "store" (counted rows kept as files) or "keyed" (Spark's keyed state)."""
     from ..streaming.band_counts import current_counts, run_band_counts_stream
-    from ..streaming.intake import posted_responses_stream
+    from ..streaming.intake import responses_table_stream
     use_utc(spark)
     work_dir = work_dir or fresh_dir(spark, "band-counts-stream")
-    stream = posted_responses_stream(spark, root, files_per_trigger, file_glob="responses.parquet")
+    stream = responses_table_stream(spark, table_path(root, "responses"), files_per_trigger)
     run_band_counts_stream(stream, work_dir, os.path.join(work_dir, "checkpoint"), state=state).awaitTermination()
     return current_counts(spark, work_dir)
 

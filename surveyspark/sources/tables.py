@@ -16,6 +16,15 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """'file', 'folder' or None where nothing is, in any store that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(place):
+        return None
+    return "folder" if store.getFileStatus(place).isDirectory() else "file"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw survey table from ``root`` with its declared schema.
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 # One CSV field, quoted or bare, with the comma before it. A comma is put in front
 # of the line, so every field match is non-empty and a leading or trailing empty
-# field is still counted.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# field is still counted. The quantifier in quotes is possessive, as a field of any length must
+# not use up the stack; where no quote is left to close the field, its last doubled quote does.
+FIELD_PATTERN = r',("(?:[^"]|"")*+"|"(?s:.*)"(?="[^"]*\z)|[^,]*)'
 UPLOAD_KEY = ["tenant_id", "upload_id", "line_no"]
 CONTACT_FIELDS = ["first_name", "last_name", "phone", "email"]
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from ..functions.parsing import clean_score
 from ..functions.scoring import DETRACTOR, PASSIVE, PROMOTER, band
 from ..operators.common import ANSWER_KEY
+from ..sources.tables import path_kind
 
 COUNTED_SCHEMA = StructType([StructField("tenant_id", LongType()), StructField("campaign_id", LongType()),
                              StructField("contact_id", LongType()), StructField("response_id", LongType()),
@@ -30,7 +31,7 @@ DELTA_SCHEMA = StructType([StructField("tenant_id", LongType()), StructField("ca
 
 
 def _read(spark: SparkSession, path: str, schema: StructType, exclude_batch: int | None = None) -> DataFrame:
-    if not os.path.isdir(path):
+    if path_kind(spark, path) is None:
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(path)
     return df if exclude_batch is None else df.filter(F.col("batch_id") != exclude_batch)

@@ -19,6 +19,7 @@ from ..functions.scoring import band
 from ..operators.common import ANSWER_KEY
 from ..operators.intake import STORE_COLUMNS, with_intake_checks
 from ..sources.schemas import RAW_SCHEMAS
+from ..sources.tables import path_kind
 
 
 def posted_responses_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None,
@@ -33,6 +34,17 @@ def posted_responses_stream(spark: SparkSession, folder: str, files_per_trigger:
     return reader.parquet(folder)
 
 
+def responses_table_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The responses table at ``path``, one Parquet file or a folder of them, as a stream."""
+    kind = path_kind(spark, path)
+    if kind is None:
+        raise FileNotFoundError(f"no responses table at {path}")
+    if kind == "folder":
+        return posted_responses_stream(spark, path, files_per_trigger)
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return posted_responses_stream(spark, folder, files_per_trigger, file_glob=name)
+
+
 def stored_keys(spark: SparkSession, store_dir: str, exclude_batch: int) -> DataFrame:
     """(tenant, campaign, contact, stored response_id) of answers stored by other batches."""
     from ..plans.intake import read_store
