@@ -60,7 +60,7 @@ def shingle_counts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _dealt(docs: DataFrame, text_col: str, buckets: int) -> DataFrame:
     """Blocks of shingles by bucket: the names of their sets, how many each has there, all hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", 8 << 20):
+        for batch in by_bytes(batches, "text"):
             sets = {_set_id(s): s for s in shingle_sets(batch.column("text")) if len(s)}
             if not sets:
                 continue
@@ -187,7 +187,8 @@ def linked_sets(docs: DataFrame, counts: DataFrame, text_col: str = "text", perc
 
     counts: (set_id, n), the size of each set.
     """
-    held = _dealt(docs, text_col, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).mapInArrow(
+    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = _dealt(docs, text_col, buckets).mapInArrow(
         _shared, "set_id long, shingle long")
     could_link = (held.groupBy("set_id").agg(F.collect_list("shingle").alias("held")).join(counts, "set_id")
                   .filter(100 * F.size("held") >= percent * F.col("n")).select("set_id", "n", "held"))

@@ -63,6 +63,7 @@ def by_bytes(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20
             last = max(first + 1, int(np.searchsorted(begins, begins[first] + most, "right")) - 1)
             yield batch.slice(first, last - first)
             first = last
+    pa.default_memory_pool().release_unused()  # workers live on after their task
 
 
 def word_hashes(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
