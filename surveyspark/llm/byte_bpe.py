@@ -3,7 +3,8 @@
 Tasks split their texts into pre-tokens and number the distinct ones: a block keeps its
 texts as sequences of those numbers, and its words. The words of all blocks are dealt by
 their hash, so all copies of a word meet in one task, which encodes it once. The ids go
-back to their blocks, where each text is put together by position.
+back to their blocks, where each text is put together by position. Blocks are stored in
+buckets by their name, so the texts themselves are never shuffled.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import stored
+from ..session import fresh_dir
 from ..sources.tables import table_path
 from .words import by_bytes
 
@@ -27,6 +28,7 @@ from .words import by_bytes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_WORDS = 1 << 19
 BLOCK_BYTES = 16 << 20
+PIECE_RUNS = 1 << 16
 _BLOCKS = "block string, bucket int, ids array<long>, sizes binary, words binary, order binary"
 
 
@@ -120,10 +122,23 @@ def _encoded(words: DataFrame, ranks) -> DataFrame:
     return words.mapInArrow(run, _BLOCKS)
 
 
-def _flat(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The indices of all elements of runs, each given by its start and size."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+def _joined(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Runs of values, each given by its start and size, one after the other."""
+    pieces = [values[:0]]
+    for k in range(0, len(sizes), PIECE_RUNS):  # an index takes more room than the values
+        size = sizes[k:k + PIECE_RUNS]
+        ends = np.cumsum(size)
+        pieces.append(values[np.arange(ends[-1]) + np.repeat(starts[k:k + PIECE_RUNS] - ends + size, size)])
+    return np.concatenate(pieces)
+
+
+def _in_buckets(blocks: DataFrame, buckets: int) -> DataFrame:
+    """``blocks`` written once to the shared folder, in buckets by the name of the block."""
+    spark, name = blocks.sparkSession, f"pre_tokens_{uuid.uuid4().hex}"
+    blocks.write.option("path", fresh_dir(spark, "pre-tokens")).bucketBy(buckets, "block").saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name: the files of an external table stay
+    return table
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -134,28 +149,27 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     """
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = stored(_blocks(docs, id_col, text_col, buckets), "pre-tokens")
+    blocks = _in_buckets(_blocks(docs, id_col, text_col, buckets), buckets)
     words = blocks.filter("bucket is not null").repartitionById(buckets, F.col("bucket"))
-    ready = _encoded(words, spark.sparkContext.broadcast(ranks)).unionByName(blocks.filter("bucket is null"))
+    encoded = _encoded(words, spark.sparkContext.broadcast(ranks)).select("block", "sizes", "words", "order")
+    texts = blocks.filter("bucket is null").select("block", "ids", "sizes", "order")
 
-    def together(table: pa.Table) -> pa.Table:
-        is_text = table.column("words").is_null()
-        words, texts = table.filter(pa.compute.invert(is_text)), table.filter(is_text)
+    def together(texts: pa.Table, words: pa.Table) -> pa.Table:
         join = lambda name, kind: np.concatenate([np.empty(0, kind), *(_unpack(x, kind) for x in words.column(name).to_pylist())])
         number = np.concatenate([np.empty(0, np.int64), *(np.cumsum(_unpack(x, np.int32)) for x in words.column("order").to_pylist())])
         size, ids = join("sizes", np.int32).astype(np.int64), join("words", np.uint32)
         starts, sizes = np.empty(len(number), np.int64), np.empty(len(number), np.int64)
         starts[number], sizes[number] = np.cumsum(size) - size, size
-        out_ids, out = [], []
-        for names, counts, order in zip(texts.column("ids").to_pylist(), texts.column("sizes").to_pylist(), texts.column("order").to_pylist()):
+        schema, out = pa.schema([("id", pa.int64()), ("token_ids", pa.binary())]), []
+        for names, counts, order in zip(*(texts.column(x).to_pylist() for x in ("ids", "sizes", "order"))):
             counts, order = _unpack(counts, np.int64), _unpack(order, np.int32)
-            tokens = ids[_flat(starts[order], sizes[order])]
+            tokens = _joined(ids, starts[order], sizes[order])
             ends = np.concatenate([[0], np.cumsum(sizes[order])])[np.concatenate([[0], np.cumsum(counts)])]
-            out_ids += names
-            out += [tokens[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
-        return pa.table({"id": pa.array(out_ids, pa.int64()), "token_ids": pa.array(out, pa.large_binary()).cast(pa.binary())})
+            out.append(pa.record_batch([pa.array(names, pa.int64()), pa.array([tokens[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())], schema=schema))
+        return pa.Table.from_batches(out, schema)
 
-    return ready.groupBy("block").applyInArrow(together, "id long, token_ids binary").withColumnRenamed("id", id_col)
+    return (texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(together, "id long, token_ids binary")
+            .withColumnRenamed("id", id_col))
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_ids", out_col: str = "decoded") -> DataFrame:
@@ -176,7 +190,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_id
             texts = []
             for ids in batch.column(ids_col):
                 ids = np.frombuffer(ids.as_buffer(), np.uint32) if ids.is_valid else None
-                texts.append(None if ids is None else data[_flat(start[ids], size[ids])].tobytes())
+                texts.append(None if ids is None else _joined(data, start[ids], size[ids]).tobytes())
             kept = [x for x in batch.schema.names if x != out_col]
             yield pa.record_batch([*(batch.column(x) for x in kept), pa.array(texts, pa.binary())], names=[*kept, out_col])
 

@@ -31,6 +31,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, docs, monkeypatch):
         assert np.frombuffer(r.token_ids, np.uint32).tolist() == own.encode_ordinary(TEXTS[r.doc_id] or "")
         assert bytes(r.decoded) == (TEXTS[r.doc_id] or "").encode()
     assert byte_bpe.encode(docs.limit(0), ranks).collect() == []
+    assert [tuple(r) for r in byte_bpe.encode(docs.filter("doc_id < 2").coalesce(1), ranks).collect()] == [(0, b""), (1, b"")]
 
 
 def test_counts_equal_the_library(spark, docs):
