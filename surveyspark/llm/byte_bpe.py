@@ -29,6 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BLOCK_WORDS = 1 << 19
 BLOCK_BYTES = 16 << 20
 PIECE_RUNS = 1 << 16
+PIECE_BYTES = 1 << 20
 _BLOCKS = "block string, bucket int, ids array<long>, sizes binary, words binary, order binary"
 
 
@@ -186,13 +187,16 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_id
         for token, rank in table.value:
             size[rank] = len(token)
         start, data = np.cumsum(size) - size, np.frombuffer(b"".join(token for token, _ in table.value), np.uint8)
-        for batch in batches:
-            texts = []
-            for ids in batch.column(ids_col):
-                ids = np.frombuffer(ids.as_buffer(), np.uint32) if ids.is_valid else None
-                texts.append(None if ids is None else _joined(data, start[ids], size[ids]).tobytes())
-            kept = [x for x in batch.schema.names if x != out_col]
-            yield pa.record_batch([*(batch.column(x) for x in kept), pa.array(texts, pa.binary())], names=[*kept, out_col])
+        for whole in batches:
+            rows = max(1, whole.num_rows * PIECE_BYTES // max(1, whole.nbytes))
+            for batch in (whole.slice(k, rows) for k in range(0, whole.num_rows, rows)):
+                texts = []
+                for ids in batch.column(ids_col):
+                    ids = np.frombuffer(ids.as_buffer(), np.uint32) if ids.is_valid else None
+                    texts.append(None if ids is None else _joined(data, start[ids], size[ids]).tobytes())
+                kept = [x for x in batch.schema.names if x != out_col]
+                yield pa.record_batch([*(batch.column(x) for x in kept), pa.array(texts, pa.binary())], names=[*kept, out_col])
+        pa.default_memory_pool().release_unused()  # workers live on after their task
 
     return encoded.mapInArrow(run, schema)
 
