@@ -142,15 +142,13 @@ def survey_context(invites: DataFrame, contacts: DataFrame, campaigns: DataFrame
     score question and the campaign owner's name."""
     people = contacts.select("tenant_id", "contact_id", F.col("name").alias("contact_name"),
                              F.col("email").alias("contact_email")).dropDuplicates(["tenant_id", "contact_id"])
-    camps = campaigns.select(*CAMPAIGN_KEY, F.col("user_id").alias("owner_id"), "campaign_name",
-                             "placeholder_name").dropDuplicates(CAMPAIGN_KEY)
     owners = users.select("tenant_id", F.col("user_id").alias("owner_id"),
                           display_name().alias("sender_name")).dropDuplicates(["tenant_id", "owner_id"])
-    q1 = score_question_texts(questions)
+    camps = (campaigns.select(*CAMPAIGN_KEY, F.col("user_id").alias("owner_id"), "campaign_name", "placeholder_name")
+             .dropDuplicates(CAMPAIGN_KEY).join(score_question_texts(questions), "tenant_id", "left")
+             .join(owners, ["tenant_id", "owner_id"], "left"))
     return (invites.join(people, ["tenant_id", "contact_id"], "inner")
             .join(camps, CAMPAIGN_KEY, "inner")
-            .join(q1, "tenant_id", "left")
-            .join(owners, ["tenant_id", "owner_id"], "left")
             .select(*CAMPAIGN_KEY, "contact_id", "contact_name", "contact_email", "campaign_name",
                     personalize("text", "placeholder_name").alias("question_1"), "sender_name"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TENANT = "tenant_id"
@@ -48,3 +48,14 @@ def previous_period(start, end) -> tuple[dt.date, dt.date]:
     length = (e - s).days + 1
     prev_end = s - dt.timedelta(days=1)
     return prev_end - dt.timedelta(days=length - 1), prev_end
+
+
+def with_tenant_row(df: DataFrame, per_tenant: DataFrame, spread_by: str, parts: int = 32) -> DataFrame:
+    """Left join with a table of one row per tenant.
+
+    Each of those rows is repeated for ``parts`` parts, and rows of ``df`` pick a part by
+    ``spread_by``, so a tenant that holds much of ``df`` still spreads over tasks.
+    """
+    repeated = per_tenant.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return (df.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
+            .join(repeated, ["tenant_id", "_part"], "left").drop("_part"))

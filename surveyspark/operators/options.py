@@ -41,51 +41,30 @@ def resolve_options(df: DataFrame, options: DataFrame, id_col: str = "option_id"
     return out.drop("own_label", "default_label")
 
 
-def option_label_maps(options: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Lookup maps for option ids: one row per tenant with ``own_labels`` (its options, id to
-    label), and one row with ``default_labels`` (the shared defaults, ids 1-20).
-
-    A tenant's map holds its reason options only (a few per campaign), so it stays small
-    while responses grow; the defaults map has at most 20 entries.
-    """
-    own = options.select("tenant_id", "option_id", "label").dropDuplicates(["tenant_id", "option_id"])
-    per_tenant = own.groupBy("tenant_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("option_id", "label"))).alias("own_labels"))
-    defaults = default_options(options).agg(
-        F.map_from_entries(F.collect_list(F.struct("option_id", "label"))).alias("default_labels"))
-    return per_tenant, defaults
-
-
-def with_reason_labels(df: DataFrame, options: DataFrame, reasons_col: str = "reason_ids",
-                       out_col: str = "reasons") -> DataFrame:
+def with_reason_labels(df: DataFrame, options: DataFrame, lists: DataFrame | None = None,
+                       reasons_col: str = "reason_ids", out_col: str = "reasons") -> DataFrame:
     """Add the chosen reasons of each row as one ',' joined label string.
 
     Ids are de-duplicated; an id resolves to the tenant's own option, else to the shared
     default for ids 1-20; unknown ids drop out. Tenant options (ids 21 and up) come first
-    by id, then shared defaults in the order chosen; '' when none resolve. Each row looks
-    its ids up in its tenant's label map, so no response-sized regrouping is needed.
+    by id, then shared defaults in the order chosen; '' when none resolve. Each distinct
+    list of a tenant is resolved once. ``lists`` is a table with at least the lists of
+    ``df``: pass the stored responses where ``df`` is costly to compute twice.
     """
-    per_tenant, defaults = option_label_maps(options)
-    # The defaults map (at most 20 entries) is a scalar subquery evaluated once.
-    keyed = df.join(per_tenant, "tenant_id", "left").withColumn("default_labels", defaults.scalar())
-    ids = distinct_ids(reasons_col)
-
-    def entry(option_id, pos):
-        own = F.try_element_at(F.col("own_labels"), option_id)
-        shared = F.when(option_id <= DEFAULT_ID_MAX, F.try_element_at(F.col("default_labels"), option_id))
-        tenant_side = option_id > DEFAULT_ID_MAX
-        return F.struct(F.when(tenant_side, F.lit(0)).otherwise(F.lit(1)).alias("g"),
-                        F.when(tenant_side, option_id).otherwise(pos.cast("bigint")).alias("k"),
-                        F.coalesce(own, shared).alias("label"))
-
-    resolved = F.filter(F.transform(ids, entry), lambda e: e["label"].isNotNull())
-    labels = F.array_join(F.transform(F.array_sort(resolved), lambda e: e["label"]), ",")
-    return keyed.withColumn(out_col, labels).drop("own_labels", "default_labels")
-
-
-def reason_labels(clean: DataFrame, options: DataFrame) -> DataFrame:
+    chosen = (df if lists is None else lists).select("tenant_id", reasons_col).distinct()
+    ids = chosen.select("tenant_id", reasons_col, F.posexplode(distinct_ids(reasons_col)).alias("pos", "option_id"))
+    own = F.col("option_id") > DEFAULT_ID_MAX
+    entry = F.struct(F.when(own, 0).otherwise(1).alias("g"),
+                     F.when(own, F.col("option_id")).otherwise(F.col("pos")).alias("k"), "label")
+    labels = (resolve_options(ids, options).groupBy("tenant_id", reasons_col)
+              .agg(F.array_join(F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["label"]), ",").alias(out_col)))
+    return (df.join(labels, ["tenant_id", reasons_col], "left")
+            .withColumn(out_col, F.coalesce(out_col, F.lit(""))))
+
+
+def reason_labels(clean: DataFrame, options: DataFrame, lists: DataFrame | None = None) -> DataFrame:
     """Per clean response, its chosen reasons as one ',' joined label string."""
-    return with_reason_labels(clean.select("tenant_id", "response_id", "reason_ids"), options) \
+    return with_reason_labels(clean.select("tenant_id", "response_id", "reason_ids"), options, lists) \
         .select("tenant_id", "response_id", "reasons")
 
 

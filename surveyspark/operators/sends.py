@@ -98,18 +98,20 @@ def outbox_build(requests: DataFrame, contacts: DataFrame, users: DataFrame) ->
     """One queued message per request and active recipient; nothing is delivered.
 
     The subject falls back to the default when blank; sender address and name come
-    from the requesting user (null when unknown).
+    from the requesting user (null when unknown). Recipients meet their contacts as ids
+    only; what a request says is added last.
     """
     active = contacts.filter("is_active").select("tenant_id", "contact_id", F.trim("email").alias("email")) \
         .dropDuplicates(["tenant_id", "contact_id"])
     senders = users.select("tenant_id", "user_id", F.col("email").alias("from_email"),
                            display_name().alias("from_name")).dropDuplicates(["tenant_id", "user_id"])
     subject = F.when(nonblank("subject"), F.trim("subject")).otherwise(F.lit(DEFAULT_SUBJECT))
-    rows = send_recipients(requests, "user_id", "subject", "message")
-    return (rows.join(active, ["tenant_id", "contact_id"], "inner")
-            .join(senders, ["tenant_id", "user_id"], "left")
-            .select("tenant_id", "send_id", "campaign_id", "contact_id", "email", subject.alias("subject"),
-                    "from_email", "from_name", F.col("message").alias("body"), F.col("user_id").alias("updated_by")))
+    said = (requests.select("tenant_id", "send_id", "user_id", subject.alias("subject"), F.col("message").alias("body"))
+            .join(senders, ["tenant_id", "user_id"], "left"))
+    return (send_recipients(requests).join(active, ["tenant_id", "contact_id"], "inner")
+            .join(said, ["tenant_id", "send_id"], "inner")
+            .select("tenant_id", "send_id", "campaign_id", "contact_id", "email", "subject",
+                    "from_email", "from_name", "body", F.col("user_id").alias("updated_by")))
 
 
 def invitation_status(invites: DataFrame, campaigns: DataFrame, responses: DataFrame) -> DataFrame:

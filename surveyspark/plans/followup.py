@@ -36,7 +36,7 @@ def detractor_followup_queue(spark: SparkSession, root: str) -> DataFrame:
                   .filter(F.col("score") <= 6))
     active = contacts.filter("is_active").select("tenant_id", "contact_id", "name", "email") \
         .dropDuplicates(["tenant_id", "contact_id"])
-    rows = with_reason_labels(detractors.join(active, ["tenant_id", "contact_id"], "left"), options)
+    rows = with_reason_labels(detractors.join(active, ["tenant_id", "contact_id"], "left"), options, lists=responses)
     ranked = spread_rank(rows, CAMPAIGN_KEY, [F.col("created_at").desc(), F.col("response_id").asc()])
     return ranked.select(*CAMPAIGN_KEY, "rank", "response_id", "contact_id", "name", "email", "score", "reasons",
                          "created_at")

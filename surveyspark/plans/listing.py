@@ -72,7 +72,7 @@ def response_reason_labels(spark: SparkSession, root: str) -> DataFrame:
     """Each clean response's chosen reasons as one comma-joined label string."""
     responses, options = _t(spark, root, "responses", "answer_options")
     clean = clean_responses(responses, ["created_at", "response_id", "reason_ids"])
-    return reason_labels(clean, options)
+    return reason_labels(clean, options, lists=responses)
 
 
 _REASONS_CTE = """
@@ -109,7 +109,8 @@ def response_detail(spark: SparkSession, root: str) -> DataFrame:
     """One listing row per clean response of an existing campaign (mask off)."""
     responses, campaigns, sends, contacts, questions, options = _t(
         spark, root, "responses", "campaigns", "sends", "contacts", "questions", "answer_options")
-    return reports.response_detail(clean_responses(responses), campaigns, sends, contacts, questions, options)
+    return reports.response_detail(clean_responses(responses), campaigns, sends, contacts, questions, options,
+                                   lists=responses)
 
 
 RESPONSE_DETAIL_SQL = f"""

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql.window import Window
 
+from surveyspark.operators.sends import outbox_build
 from surveyspark.plans import audiences, contacts, content, listing, loyalty, sending
 
 # Jobs whose plans are checked (the ones without side effects).
@@ -32,6 +34,45 @@ def test_no_python_and_no_cartesian_product(spark, data_dir, job):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def _shuffles(df) -> list[tuple[str, str]]:
+    """Each shuffle by keys of the plan: its own line and all lines below it."""
+    lines = _plan(df).splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-*")) for line in lines]
+    found = []
+    for k, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            end = next((j for j in range(k + 1, len(lines)) if depth[j] <= depth[k]), len(lines))
+            found.append((line, "\n".join(lines[k + 1:end])))
+    return found
+
+
+@pytest.fixture()
+def no_broadcasts(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("job", [
+    listing.response_detail, listing.masked_response_detail, listing.report_enrich, listing.response_reason_labels],
+                         ids=lambda j: j.__name__)
+def test_responses_are_never_shuffled_by_tenant_alone(spark, data_dir, no_broadcasts, job):
+    shuffles = _shuffles(job(spark, os.path.join(data_dir, "sf0.001")))
+    assert any("responses.parquet" in below for _, below in shuffles)
+    for line, below in shuffles:
+        if re.search(r"hashpartitioning\(tenant_id#\d+L?, \d+\)", line):
+            assert "responses.parquet" not in below
+
+
+def test_recipients_meet_contacts_without_message_texts(spark, data_dir, no_broadcasts):
+    sends, contacts_, users = (spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{x}.parquet"))
+                               for x in ("sends", "contacts", "users"))
+    by_contact = [below for line, below in _shuffles(outbox_build(sends, contacts_, users))
+                  if re.search(r"hashpartitioning\(tenant_id#\d+L?, contact_id#", line)]
+    assert by_contact and all("message" not in below for below in by_contact)
+
+
 def test_summary_pushes_date_filter_and_prunes_columns(spark, data_dir):
     df = loyalty.nps_summary(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(df)
