@@ -33,6 +33,7 @@ COST = 100.0
 TEXTS_PER_CLASS = 1200
 THRESHOLD = 0.3
 KEPT_WORDS = 1 << 20
+LEANING = 10  # a word of clean texts may be an insult if toxic texts have it so many times as often
 _TRIPLES = [(j, k, DISCOUNT ** (k - 2)) for k in range(2, SPAN) for j in range(1, k)]
 _CODES = np.array([ord(c) - 96 if "a" <= c <= "z" else 27 + ord(c) * 40503 % 12 if c.isalpha() else 0 for c in map(chr, range(1 << 16))], np.int64)
 
@@ -108,10 +109,16 @@ def _likely_insults(toxic: list[list[str]], clean: list[list[str]]) -> set[str]:
     return {word for word, own in of.items() if own & strong}
 
 
+def _innocent(toxic: list[list[str]], clean: list[list[str]]) -> set[str]:
+    """Words of clean texts, without those that toxic texts have far more often: a clean text may quote an insult."""
+    held = [Counter(word for text in texts for word in set(text)) for texts in (toxic, clean)]
+    return {word for word, n in held[1].items() if held[0][word] < 3 or held[0][word] * len(clean) < LEANING * n * len(toxic)}
+
+
 def train(toxic: list[list[str]], clean: list[list[str]], seed: int = 1) -> WordMachine:
     """Learn from the distinct words of toxic and of clean texts."""
     rng = np.random.default_rng(seed)
-    innocent = sorted(set().union(*clean))
+    innocent = sorted(_innocent(toxic, clean))
     insults = _likely_insults(toxic, clean) - set(innocent)
     innocent = [innocent[k] for k in rng.permutation(len(innocent))]
     hard = innocent[:4000]

@@ -50,3 +50,19 @@ def test_insults_with_inserted_letters_are_found(spark):
     assert sum(a == b for a, b in held_out) >= 0.97 * len(held_out)
     assert sorted((r.doc_id, r.predicted) for r in found if r.doc_id >= 800) == [(800, 0), (801, 0), (802, 1), (802, 1)]
     assert toxicity.score(docs, toxicity.fit(docs, marks.limit(0), F.lit(True))).filter("predicted = 1").count() == 0
+
+
+def insulting_texts(quotes: int) -> tuple[list[list[str]], list[list[str]]]:
+    """Made-up toxic and clean texts; so many clean ones quote each insult."""
+    rng = random.Random(7)
+    toxic, clean = ([sentence(rng, rng.choice(list(SYLLABLES))) for _ in range(300)] for _ in range(2))
+    for k, text in enumerate(toxic):
+        text.append(INSULTS[k % 3])
+    for k in range(quotes * 3):
+        clean[k].append(INSULTS[k % 3])
+    return toxic, clean
+
+
+def test_a_quoted_insult_stays_an_insult():
+    machine = toxicity.train(*insulting_texts(quotes=1))
+    assert (machine.probability(machine.margins(INSULTS)) >= toxicity.THRESHOLD).all()
