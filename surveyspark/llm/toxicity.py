@@ -4,6 +4,8 @@ The kernel compares words by the letter triples they have in common in order, ga
 allowed at a discount, so a word with inserted, changed or added letters stays close to the
 original. Labels belong to whole texts, of which a few words at most are insults: the
 machine learns which (multiple-instance learning), and a text is as toxic as its worst word.
+Neighbouring words of up to three letters also count as one word, joined, so spaces inside an
+insult don't hide it.
 
 Training works on the kernel's values at a few hundred landmark words (Nyström's method).
 As the kernel is a sum over triples, the trained machine is a weight for each triple, and
@@ -12,6 +14,7 @@ scoring a word needs no landmark any more.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,10 +37,16 @@ TEXTS_PER_CLASS = 1200
 THRESHOLD = 0.3
 KEPT_WORDS = 1 << 20
 LEANING = 10  # a word of clean texts may be an insult if toxic texts have it so many times as often
+_SHORT_WORDS = re.compile(r"(?<!\S)\S{1,3}(?:\s+\S{1,3}(?!\S))+")
 _TRIPLES = [(j, k, DISCOUNT ** (k - 2)) for k in range(2, SPAN) for j in range(1, k)]
 _CODES = np.array([ord(c) - 96 if "a" <= c <= "z" else 27 + ord(c) * 40503 % 12 if c.isalpha() else 0 for c in map(chr, range(1 << 16))], np.int64)
 
 
+def joined_words(text: str) -> set[str]:
+    """Each run of neighbouring very short words as one word."""
+    return {"".join(run.split()) for run in _SHORT_WORDS.findall(text)}
+
+
 def pieces_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Letter codes of the words' pieces, filled up with -1, and the word each belongs to."""
     sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
@@ -168,6 +177,13 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.split(F.lower(text), r"[\s\p{Punct}&&[^-.'*_]]+"))
 
 
+def _with_joined_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = zip(batch.column("words").to_pylist(), batch.column("text").to_pylist())
+        words = [[*(own or ()), *joined_words((text or "").lower())] for own, text in texts]
+        yield pa.record_batch([batch.column("label"), pa.array(words, pa.list_(pa.string()))], names=["label", "words"])
+
+
 def fit(docs: DataFrame, labels: DataFrame, labelled: Column, id_col: str = "doc_id", text_col: str = "text",
         label_col: str = "toxic", texts_per_class: int = TEXTS_PER_CLASS) -> WordMachine:
     """Learn from about ``texts_per_class`` toxic and as many clean texts, chosen by a hash of their ids."""
@@ -175,13 +191,16 @@ def fit(docs: DataFrame, labels: DataFrame, labelled: Column, id_col: str = "doc
     counts = {label: n for label, n in rows.groupBy(label_col).count().collect()}
     share = F.when(F.col(label_col) == 1, texts_per_class / counts.get(1, 1)).otherwise(texts_per_class / counts.get(0, 1))
     sample = rows.filter(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) / (1 << 20) < share)
-    found = docs.join(F.broadcast(sample), id_col).select(label_col, _words(F.col(text_col)).alias("words")).toArrow().to_pylist()
-    texts = [[[w for x in r["words"] or [] if (w := x.strip("-.'*_"))] for r in found if r[label_col] == label] for label in (1, 0)]
+    found = docs.join(F.broadcast(sample), id_col).select(
+        F.col(label_col).cast("int").alias("label"), _words(F.col(text_col)).alias("words"), F.col(text_col).alias("text")) \
+        .mapInArrow(_with_joined_words, "label int, words array<string>").toArrow().to_pylist()
+    texts = [[[w for x in r["words"] or [] if (w := x.strip("-.'*_"))] for r in found if r["label"] == label] for label in (1, 0)]
     return train(*texts)
 
 
 def score(docs: DataFrame, machine: WordMachine, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id_col, score, predicted, worst_word) for every row of ``docs``, from all of its words.
+    """(id_col, score, predicted, worst_word) for every row of ``docs``, from all of its words
+    and joined short words.
 
     score is the probability that the text is toxic, predicted is 1 from THRESHOLD on. A
     null or empty text has no word and gets the score of the most innocent one.
@@ -192,7 +211,7 @@ def score(docs: DataFrame, machine: WordMachine, id_col: str = "doc_id", text_co
         machine = sent.value
         known: dict[str, float] = {}
         for batch in by_bytes(batches, "text"):
-            texts = [set((x or "").lower().split()) for x in batch.column("text").to_pylist()]
+            texts = [{*x.split(), *joined_words(x)} for x in ((x or "").lower() for x in batch.column("text").to_pylist())]
             if len(known) > KEPT_WORDS:
                 known.clear()
             new = list(set().union(*texts) - known.keys())

@@ -66,3 +66,11 @@ def insulting_texts(quotes: int) -> tuple[list[list[str]], list[list[str]]]:
 def test_a_quoted_insult_stays_an_insult():
     machine = toxicity.train(*insulting_texts(quotes=1))
     assert (machine.probability(machine.margins(INSULTS)) >= toxicity.THRESHOLD).all()
+
+
+def test_spaces_do_not_hide_an_insult(spark):
+    machine = toxicity.train(*insulting_texts(quotes=0))
+    # Made-up insults with inserted spaces between made-up words.
+    texts = ["kato miruka g r o b n a k torumi", "schenung fiz zwo rt ungen", "tomika\nd u m b e l o", "kato mi ru ka to torumi", "g r o"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.predicted for r in toxicity.score(docs, machine).orderBy("doc_id").collect()] == [1, 1, 1, 0, 0]
