@@ -2,15 +2,18 @@
 
 Rare runs of three words seed the search: where a document has one that a test item has
 too, the words around it are aligned with the item (Smith-Waterman over words), so changed,
-missing and added words lower the score instead of hiding the copy.
+missing and added words lower the score instead of hiding the copy. Items too short for that
+are found as exact copies. In scripts without spaces each character counts as a word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +24,62 @@ SEED_WORDS = 3
 RARE = 1e-6  # a seed may be expected once in a million words by the frequencies of its words
 SIMILARITY = 0.5
 COPIED_WORDS = 20
-FEWEST_WORDS = 8
+FEWEST_WORDS = 8  # shorter items are found as exact copies only; two characters of a script without spaces make a word here
 SLICE_WORDS = 1 << 21  # words of test items that a task holds at once
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
-def _item_words(items: list[tuple]) -> list[tuple[int, np.ndarray]]:
-    words, first = word_hashes(*text_buffer(pa.array([text for _, text in items], pa.string())))
-    return [(item, words[a:b]) for (item, _), a, b in zip(items, first, first[1:]) if b - a >= FEWEST_WORDS]
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
+
+def _words_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of the texts and where each text begins; characters of scripts without spaces are words."""
+    data, begins = text_buffer(column)
+    if (data >= 0xE0).any():  # only characters of three bytes and more can be of such a script
+        data, begins = text_buffer(pc.replace_substring_regex(column.cast(pa.large_string()), _UNSPACED, r" \1 "))
+    return word_hashes(data, begins)
+
+
+def _item_words(items: list[tuple]) -> tuple[list[tuple[int, np.ndarray]], list[tuple[int, np.ndarray]]]:
+    """Items to align and items to find as exact copies, each as (item, words)."""
+    texts = pa.array([text for _, text in items], pa.string())
+    words, first = _words_of(texts)
+    characters = pc.count_substring_regex(texts, _UNSPACED).to_pylist()
+    long, short = [], []
+    for (item, _), a, b, n in zip(items, first, first[1:], characters):
+        if b > a:
+            (long if b - a - n / 2 >= FEWEST_WORDS else short).append((item, words[a:b]))
+    return long, short
+
+
+def _exact_copies_of(docs: DataFrame, text_col: str, items: list[tuple[int, np.ndarray]]) -> DataFrame:
+    """Where documents hold all words of an item in a row, the last place of each."""
+    by_size = {}
+    for size in {len(words) for _, words in items}:
+        own = sorted((int(shingle_hashes(words, size)[0]), item) for item, words in items if len(words) == size)
+        by_size[size] = np.array([h for h, _ in own], np.uint64), np.array([item for _, item in own], np.int64)
+    sent = docs.sparkSession.sparkContext.broadcast(by_size)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, "text"):
+            words, first = _words_of(batch.column("text"))
+            for size, (hashes, ids) in sent.value.items():
+                if len(words) < size:
+                    continue
+                runs = shingle_hashes(words, size)
+                low, high = np.searchsorted(hashes, runs, "left"), np.searchsorted(hashes, runs, "right")
+                at = np.flatnonzero(high > low)
+                doc = np.searchsorted(first, at, "right") - 1
+                inside = at + size <= first[doc + 1]
+                last = {(d, low[k]): k for d, k in zip(doc[inside].tolist(), at[inside].tolist())}
+                found = [(d, item, k + size - 1 - first[d]) for (d, _), k in last.items() for item in ids[low[k]:high[k]]]
+                if found:
+                    doc, item, end = map(np.array, zip(*found))
+                    yield pa.record_batch([batch.column("id").take(pa.array(doc)), item, np.ones(len(item)), end],
+                                          names=["doc_id", "item_id", "similarity", "last_word"])
+
+    return docs.select("id", F.col(text_col).alias("text")).mapInArrow(
+        run, "doc_id long, item_id long, similarity double, last_word long")
 
 
 def _word_shares(docs: DataFrame, text_col: str, vocabulary: np.ndarray) -> np.ndarray:
@@ -38,7 +89,7 @@ def _word_shares(docs: DataFrame, text_col: str, vocabulary: np.ndarray) -> np.n
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, total = np.zeros(len(known.value), np.int64), 0
         for batch in by_bytes(batches, "text"):
-            words, _ = word_hashes(*text_buffer(batch.column("text")))
+            words, _ = _words_of(batch.column("text"))
             at = np.minimum(np.searchsorted(known.value, words), len(counts) - 1)
             counts += np.bincount(at[known.value[at] == words], minlength=len(counts))
             total += len(words)
@@ -114,7 +165,7 @@ def _leaks_of(docs: DataFrame, text_col: str, items: list[tuple[int, np.ndarray]
         maybe = np.zeros(1 << bits, bool)
         maybe[seeds >> np.uint64(64 - bits)] = True
         for batch in by_bytes(batches, "text"):
-            words, first = word_hashes(*text_buffer(batch.column("text")))
+            words, first = _words_of(batch.column("text"))
             if len(words) < SEED_WORDS:
                 continue
             runs = shingle_hashes(words, SEED_WORDS)
@@ -158,20 +209,22 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     similarity is the alignment's score as a share of that of a whole copy. An item counts
     as held from half of it on, or from 20 words. last_word is the index of the last
-    aligned word in the document. Null or short texts hold nothing, and items of fewer than
-    8 words are never found, as such runs also occur by chance. Documents that repeat
+    aligned word in the document. Items of fewer than 8 words count only as exact copies, and
+    a single common word as an item is found wherever it occurs. Null texts hold nothing. In
+    scripts without spaces each character is a word. Documents that repeat
     give repeated rows. Benchmarks are cut into slices that fit a task, with one search each.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias(text_col))
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).filter("text is not null")
     size = items.agg(F.sum(F.octet_length("text") / 2)).first()[0] or 0
     slices = int(size // SLICE_WORDS) + 1
-    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, similarity double, last_word long")
+    found = []
     for k in range(slices):
-        own = _item_words([tuple(r) for r in items.filter(F.pmod(F.xxhash64("text"), F.lit(slices)) == k).collect()])
-        if own:
-            found = found.unionByName(_leaks_of(docs, text_col, own)) if k else _leaks_of(docs, text_col, own)
-    return found
+        long, short = _item_words([tuple(r) for r in items.filter(F.pmod(F.xxhash64("text"), F.lit(slices)) == k).collect()])
+        found += [search(docs, text_col, own) for own, search in ((long, _leaks_of), (short, _exact_copies_of)) if own]
+    if not found:
+        return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, similarity double, last_word long")
+    return reduce(DataFrame.unionByName, found)
 
 
 def documents_with_test_items(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
+MOST_SHINGLE_WORDS = 16
 CHUNK = 1 << 17
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
@@ -40,7 +41,7 @@ _VALUE = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 _VALUE[65:91] = _VALUE[97:123]
 _VALUE[_SPACES] = 0
 _IN_WORD = _VALUE != 0
-_PLACE = mix(np.arange(1001, 1001 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
+_PLACE = mix(np.arange(1001, 1001 + MOST_SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +95,7 @@ def word_hashes(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def shingle_hashes(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
-    """A hash for each run of ``size`` words; fewer words count as one run."""
+    """A hash for each run of ``size`` words, at most 16; fewer words count as one run."""
     if not len(words):
         return words
     size = min(size, len(words))

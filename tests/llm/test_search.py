@@ -29,6 +29,17 @@ def test_copies_and_edited_copies_of_test_items_are_found(spark):
     assert leaked_items(docs.limit(0), bench).collect() == leaked_items(docs, bench.limit(0)).collect() == []
 
 
+def test_short_items_and_items_without_spaces_are_found(spark):
+    # Made-up test items and documents.
+    items = ["What is two plus two?", "Name it", "地球到太阳的平均距离大约是多少公里请选择正确答案", "水的沸点是多少", "  "]
+    texts = ["a b what IS two\nplus two? c what is two plus two? d", "what is two plus", "name", "it name it", f"前言{items[2][:9]}很{items[2][10:]}后记",
+             "请问水的沸点是多少度", "水的沸点", None, "", "地球是圆的"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    found = leaked_items(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.last_word) for r in found if r.item_id != 2) == [(0, 0, 12), (3, 1, 2), (5, 3, 8)]
+    assert [r.doc_id for r in found if r.item_id == 2] == [4]
+
+
 @pytest.mark.parametrize("url, expected", [
     (None, ("", "", None, "allow")), ("no scheme/en/", ("", "", None, "allow")), ("", ("", "", None, "allow")),
     ("http://A.Example.COM/en/X?q#f", ("a.example.com", "/en/X", "example.com/en/", "block")),
