@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from ..session import stored
 from ..sources.tables import table_path
 
-# Kinds in order of precedence. Names are found behind a title, which tells the gender.
+# Kinds in order of precedence. Names are found behind a title, which tells the gender; a full
+# one is split into a first name of kind woman or man and a surname.
 PATTERNS = {
     "email": r"[\w.%+-]+@(?:[\w-]+\.)+[A-Za-z]{2,}",
     "secret": r"\bAKIA[0-9A-Z]{16}\b|\b(?:sk|ghp|xox[bap])[-_][\w-]{16,}|(?i:\b(?:api[_-]?key|token|secret|password|passwd|pwd)\s*[=:]\s*[\"']?)[^\s\"']{6,}",
@@ -41,6 +42,7 @@ NAMES = {
 SYLLABLES = {"latin": ["ba", "den", "fer", "gol", "han", "kes", "lo", "mar", "nel", "ros", "sta", "tin", "ver", "wal", "zim", "ri"],
              "cyrillic": ["ба", "вел", "гор", "дан", "кар", "ле", "мир", "нов", "пет", "рос", "сам", "тар"]}
 _KINDS = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+_WORD = re.compile(r"(?<!\w)[^\W\d_]+(?!\w)")
 _ASSIGNED = re.compile(r"(?i)^(?:api[_-]?key|token|secret|password|passwd|pwd)\s*[=:]\s*[\"']?")
 
 
@@ -49,17 +51,52 @@ def _luhn_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def _names_in(text: str, titled: list[re.Match]) -> Iterator[tuple[int, int, str, str]]:
+    """First names and surnames behind titles, and the same names elsewhere in the text."""
+    kinds = {}
+    for match in titled:
+        first, *last = match[0].split(" ")
+        if last:
+            kinds.setdefault(first, match.lastgroup)
+            kinds[last[0]] = "surname"
+    for match in titled:
+        kinds.setdefault(match[0].split(" ")[0], "surname")
+    behind_title = {match.start() for match in titled}
+    for match in _WORD.finditer(text):
+        # A word in small letters is a name behind a title only.
+        if match[0] in kinds and (not match[0][0].islower() or match.start() in behind_title):
+            yield match.start(), match.end(), kinds[match[0]], match[0]
+
+
 def find_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """(start, end, kind, value): value is the same for all ways to write an entity."""
+    """(start, end, kind, value) in order: value is the same for all ways to write an entity."""
+    found, titled = [], []
     for match in _KINDS.finditer(text):
-        kind, start, found = match.lastgroup, match.start(), match[0]
-        if kind == "secret" and (named := _ASSIGNED.match(found)):
-            start, found = start + named.end(), found[named.end():]
-        digits = re.sub(r"\D", "", found)
-        if kind == "phone" and not (7 if found[0] in "+(" else 9) <= len(digits) <= 15:
-            continue
-        value = {"email": found.lower(), "iban": found.replace(" ", ""), "card": digits, "phone": digits}.get(kind, found)
-        yield start, match.end(), kind, value
+        if match.lastgroup in ("woman", "man"):
+            titled.append(match)
+        else:
+            found += _entity(match)
+    if titled:
+        names, others, k = list(_names_in(text, titled)), found, 0
+        found = [*others]
+        for name in names:  # not inside an address or another entity
+            while k < len(others) and others[k][1] <= name[0]:
+                k += 1
+            if k == len(others) or name[1] <= others[k][0]:
+                found.append(name)
+        found.sort()
+    yield from found
+
+
+def _entity(match: re.Match) -> Iterator[tuple[int, int, str, str]]:
+    kind, start, found = match.lastgroup, match.start(), match[0]
+    if kind == "secret" and (named := _ASSIGNED.match(found)):
+        start, found = start + named.end(), found[named.end():]
+    digits = re.sub(r"\D", "", found)
+    if kind == "phone" and not (7 if found[0] in "+(" else 9) <= len(digits) <= 15:
+        return
+    value = {"email": found.lower(), "iban": found.replace(" ", ""), "card": digits, "phone": digits}.get(kind, found)
+    yield start, match.end(), kind, value
 
 
 def surrogate(key: bytes, kind: str, value: str, draw: int) -> str:
@@ -76,12 +113,12 @@ def surrogate(key: bytes, kind: str, value: str, draw: int) -> str:
         kinds = ("0123456789", "abcdef" if re.fullmatch(r"[0-9a-f]+", value) else "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
         return "".join(pick(kinds[0 if c.isdigit() else 1 if c.islower() else 2]) if c.isalnum() else c for c in text)
 
-    if kind in ("woman", "man"):
+    if kind in ("woman", "man", "surname"):
         script = "cyrillic" if re.search("[а-яА-Я]", value) else "latin"
-        first, *last = value.split(" ")
-        made = [pick(NAMES[kind, script])] if last else []
-        made.append("".join(pick(SYLLABLES[script]) for _ in range(3 + draw)).capitalize())
-        return " ".join(made)
+        syllables = lambda count: "".join(pick(SYLLABLES[script]) for _ in range(count))
+        if kind == "surname":
+            return syllables(3 + draw).capitalize()
+        return pick(NAMES[kind, script]) + (syllables(1 + draw) if draw else "")
     if kind == "email":
         name, host = value.rsplit("@", 1)
         return f"{same_form(name)}{'' if len(name) > 5 else pick(range(10 ** 6))}@{same_form(host.split('.')[0])}.example.org"
@@ -135,6 +172,8 @@ def replace_entities(docs: DataFrame, key: bytes, text_col: str = "text") -> Dat
     """``docs`` with surrogates for all entities in ``text_col``, and n_entities, their number.
 
     Every row and all other columns stay as they are. Null and empty texts have no entity.
+    People are recognised by a title before their name, then replaced wherever the text names
+    them; people whom a text never gives a title stay.
     Only texts that hold entities are shuffled.
     """
     kept = docs.columns
@@ -161,11 +200,12 @@ def replace_entities(docs: DataFrame, key: bytes, text_col: str = "text") -> Dat
             texts, counts = [], []
             for text, own in zip(batch.column(text_col).to_pylist(), batch.column("_made").to_pylist()):
                 made = {(x["kind"], x["value"]): x["made"] for x in own or ()}
-                parts, end, count = [], 0, 0
+                parts, end, count, before = [], 0, 0, None
                 for start, stop, kind, value in find_entities(text) if made else ():
                     if (kind, value) in made:
                         parts += [text[end:start], written_like(text[start:stop], made[kind, value])]
-                        end, count = stop, count + 1
+                        count += not (kind == "surname" and before in ("woman", "man") and text[end:start] == " ")  # a full name is one entity
+                        end, before = stop, kind
                 texts.append("".join([*parts, text[end:]]))
                 counts.append(count)
             columns = [pa.array(texts, pa.string()) if x == text_col else batch.column(x) for x in kept if x != number]
