@@ -20,7 +20,8 @@ from ..sources.tables import table_path
 
 WIDEST_PADDING = 40  # cells are aligned up to this width, longer ones stick out
 _MARKUP = re.compile(r"""<!--(?:>|.*?(?:-->|\Z))|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*+"|'[^']*+'|[^'">]|["'])*+)(?:>|\Z)""", re.S)
-_HIDING = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)""", re.I)
+_MAY_HIDE = re.compile("hidden|style", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+""")
 _COLSPAN = re.compile(r"""colspan\s*=\s*["']?\s*(\d{1,3})""", re.I)
 _START = re.compile(r"""\bstart\s*=\s*["']?\s*(-?\d{1,9})""", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -68,6 +69,16 @@ class _Box:
         return "".join(self.parts)
 
 
+def _hides(attributes: str) -> bool:
+    """Whether an element's own attributes keep it from being shown."""
+    own: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        own.setdefault(name.lower(), "".join(value))
+    rules = sorted(unescape(own.get("style", "")).lower().split(";"), key=lambda x: "!important" in x)
+    style = {name.strip(): value.replace("!important", "").strip() for name, _, value in (x.partition(":") for x in rules)}
+    return "hidden" in own or style.get("display") == "none" or style.get("visibility") in ("hidden", "collapse")
+
+
 def _aligned(rows: list[list[tuple[str, int]]]) -> str:
     widths: dict[int, int] = {}
     placed = []
@@ -144,7 +155,7 @@ def visible_text(html: str) -> str:
             if tag == "br":
                 boxes[-1].due, boxes[-1].space = min(boxes[-1].due + 1, 2), False
             return
-        hides = tag in INVISIBLE or bool(attributes and _HIDING.search(attributes))
+        hides = tag in INVISIBLE or bool(attributes and _MAY_HIDE.search(attributes) and _hides(attributes))
         keeps = tag in ("pre", "textarea", "xmp")
         stack.append((tag, hides, keeps))
         is_open[tag] += 1

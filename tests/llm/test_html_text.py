@@ -13,6 +13,8 @@ from surveyspark.llm.html_text import render_pages, visible_text
     ("a<br>b<br><br>c", "a\nb\n\nc"),
     ("<head><title>t</title><style>p{}</style></head><body>x<script>var t='</p>';</script><!-- no -->y", "xy"),
     ("<p>a</p><p hidden>b</p><p style='display: none'>c<b>d</b></p><p>e</p>", "a\n\ne"),
+    ("""<p class="nav hidden md:block">a<p title='A hidden gem'>b<p data-a="display:none" style="color: red">c""", "a\n\nb\n\nc"),
+    ("""<p id=x HIDDEN=''>a</p><p title="x"hidden>b</p><p style="color:red; Display : NONE !important;display:block">c</p><p style=visibility:hidden>d</p>e""", "e"),
     ("<ul><li>a<li>b<ol start=3><li>c</li><li>d</ol><li>e</ul>f", "- a\n- b\n\n  3. c\n  4. d\n\n- e\n\nf"),
     ("<table><tr><th>name<th>n<tr><td>apple<td>1<tr><td>fig<td>12</table>end", "name   n\napple  1\nfig    12\n\nend"),
     ("<table><td>a<td>b<tr><td colspan=2>wide one<tr><td>c<td>d</table>", "a  b\nwide one\nc  d"),
