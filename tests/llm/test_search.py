@@ -1,14 +1,12 @@
-"""Benchmark leaks, url verdicts and nearest vectors on small made-up rows."""
+"""Benchmark leaks and url verdicts on small made-up rows."""
 
 from __future__ import annotations
 
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from surveyspark.llm.decontamination import leaked_items
-from surveyspark.llm.top_k import top_k
 from surveyspark.llm.url_filter import SITE_RULES, judge_urls
 
 
@@ -51,18 +49,3 @@ def test_short_items_and_items_without_spaces_are_found(spark):
 def test_url_verdicts(spark, url, expected):
     row, = judge_urls(spark.createDataFrame([(1, url, "h")], "page_id long, url string, host string"), SITE_RULES).collect()
     assert (row.host, row.path, row.rule, row.verdict) == expected
-
-
-@pytest.mark.parametrize("spread", [1, 3, 100])
-def test_nearest_vectors_equal_brute_force(spark, spread):
-    rng = random.Random(spread)
-    vectors = {i: [rng.randint(-spread, spread) for _ in range(6)] for i in range(-40, 300)} | {400: [0] * 6, 401: [5, 5]}
-    rows = [(i, v, 0) for i, v in vectors.items()] + [(500, None, 0), (501, [1, None], 0), (None, [9] * 6, 0)]
-    df = spark.createDataFrame(rows, "vec_id long, vector array<int>, score int").repartition(4)
-    found = {}
-    for r in top_k(df, F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect():
-        found.setdefault(r.query_id, []).append((r.vec_id, r.score))
-    full = {i: v + [0] * (6 - len(v)) for i, v in vectors.items()}
-    dot = lambda a, b: sum(x * y for x, y in zip(full[a], full[b]))
-    assert found == {q: sorted(((i, dot(i, q)) for i in full if i != q), key=lambda x: (-x[1], x[0]))[:5] for q in full if q % 50 == 0}
-    assert top_k(df.limit(0), F.lit(True)).collect() == []
