@@ -32,7 +32,7 @@ SLOTS_A_BYTE = 4
 PART_BYTES = 16 << 20  # of text, for each part of the counters
 FILTER_SLOTS = 1 << 22  # in one broadcast
 TRIE_BYTES = 4 << 20  # of phrases
-TRIES_A_PASS = 8
+TRIES_A_PASS = 4
 READERS = 1 << 19
 _PLAIN = np.arange(256, dtype=np.uint8)  # lower case, one kind of space, one end of a piece
 _PLAIN[65:91] += 32
@@ -139,13 +139,14 @@ def _numbered(phrases: DataFrame, shards: int) -> DataFrame:
 
 
 def _tries(numbered: DataFrame) -> DataFrame:
-    """(shard, trie) with the arrays of each shard's trie; a key is language, line end, phrase."""
+    """(shard, trie) with the packed arrays of each shard's trie; a key is language, line end, phrase."""
     def build(table: pa.Table) -> pa.Table:
         keys = {f"{lang}\n{phrase}".encode(): k for k, lang, phrase in zip(*(table.column(x).to_pylist() for x in ("number", "lang", "phrase")))}
         ordered = sorted(keys)
         trie = DoubleArray(ordered)
         numbers = np.append(np.fromiter(map(keys.__getitem__, ordered), np.int32, len(keys)), -1).astype(np.int32)
-        return pa.table({"shard": table.column("shard")[:1], "trie": pa.array([[trie.base.tobytes(), trie.check.tobytes(), numbers[trie.accept].tobytes()]], pa.list_(pa.binary()))})
+        arrays = [pack(x) for x in (trie.base, trie.check, numbers[trie.accept])]
+        return pa.table({"shard": table.column("shard")[:1], "trie": pa.array([arrays], pa.list_(pa.binary()))})
 
     return numbered.groupBy("shard").applyInArrow(build, "shard int, trie array<binary>")
 
@@ -171,7 +172,7 @@ def _counted(texts: DataFrame, tries: list) -> DataFrame:
     known = texts.sparkSession.sparkContext.broadcast([(row.shard, [bytes(x) for x in row.trie]) for row in tries])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded = [(shard, tuple(np.frombuffer(x, np.int32) for x in arrays)) for shard, arrays in known.value]
+        loaded = [(shard, tuple(unpack(x, np.int32) for x in arrays)) for shard, arrays in known.value]
         totals = {shard: np.zeros(trie[2].max(initial=0) + 1, np.int64) for shard, trie in loaded}
 
         @functools.cache
