@@ -28,12 +28,12 @@ from .packing import pack, unpack
 from .words import by_bytes, mix, text_buffer, word_hashes
 
 SPACE, END = 0x20, 0x0A
-SLOTS_A_BYTE = 4
+SLOTS_A_BYTE = 2
 PART_BYTES = 16 << 20  # of text, for each part of the counters
 FILTER_SLOTS = 1 << 22  # in one broadcast
 TRIE_BYTES = 4 << 20  # of phrases
 TRIES_A_PASS = 4
-READERS = 1 << 19
+READERS = 1 << 18
 _PLAIN = np.arange(256, dtype=np.uint8)  # lower case, one kind of space, one end of a piece
 _PLAIN[65:91] += 32
 _PLAIN[9] = SPACE
@@ -43,7 +43,7 @@ _WEIGHT = mix(np.arange(2001, 2017, dtype=np.uint64)) | np.uint64(1)
 
 def _plain_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
     """Languages and the bytes of texts in them: words stand behind one space or an end."""
-    for batch in by_bytes(batches, "text", 8 << 20):
+    for batch in by_bytes(batches, "text", 3 << 20):
         for lang in pc.unique(batch.column("lang")):
             texts = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
             data, begins = text_buffer(texts)
@@ -104,14 +104,14 @@ def _phrases(texts: DataFrame, frequent: np.ndarray, longest: int, slots: int) -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted_slots = wanted.value
-        short = np.zeros(1 << 25, bool)
-        short[wanted_slots & (1 << 25) - 1] = True
+        short = np.zeros(1 << 24, bool)
+        short[wanted_slots & (1 << 24) - 1] = True
         for lang, data in _plain_texts(batches):
             starts = _starts(data)
             ends = np.flatnonzero((data == SPACE) | (data == END))
             ends, found = ends[np.searchsorted(ends, starts)], []
             for k, (first, slot) in enumerate(_slots(lang, data, starts, longest, slots)):
-                may = short[slot & np.uint64((1 << 25) - 1)]
+                may = short[slot & np.uint64((1 << 24) - 1)]
                 first, slot = first[may], slot[may].astype(np.int64)
                 held = wanted_slots[np.minimum(np.searchsorted(wanted_slots, slot), len(wanted_slots) - 1)] == slot
                 first = first[held]
