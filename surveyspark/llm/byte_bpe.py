@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from ..sources.tables import table_path
+from .packing import pack, unpack
 from .words import by_bytes
 
 # Contractions, words, numbers, other signs (each with one leading space), white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_WORDS = 1 << 19
 BLOCK_BYTES = 16 << 20
+KNOWN_WORDS = 1 << 19  # a task forgets the words it has encoded after so many
 PIECE_RUNS = 1 << 16
 PIECE_BYTES = 1 << 20
 _BLOCKS = "block string, bucket int, ids array<long>, sizes binary, words binary, order binary"
@@ -39,18 +41,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in file if line.strip())}
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compressed numbers; bytes of equal weight stand together, which packs better."""
-    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
-    return len(planes).to_bytes(8) + pa.Codec("zstd", compression_level=3).compress(planes, asbytes=True)
-
-
-def _unpack(packed: bytes, kind: type) -> np.ndarray:
-    size = int.from_bytes(packed[:8])
-    planes = pa.Codec("zstd").decompress(packed[8:], size, asbytes=True) if size else b""
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
-
-
 def _blocks(docs: DataFrame, id_col: str, text_col: str, buckets: int) -> DataFrame:
     """Rows of two kinds: texts as numbers of words (bucket is null), and the words of a bucket.
 
@@ -72,8 +62,8 @@ def _blocks(docs: DataFrame, id_col: str, text_col: str, buckets: int) -> DataFr
             bucket = np.fromiter((int.from_bytes(hashlib.blake2b(x, digest_size=4).digest()) for x in texts), np.int64, len(texts)) % buckets
             order = np.argsort(bucket, kind="stable")
             ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            rows = [(name, k, None, _pack(lengths[own]), _pack(np.frombuffer(b"".join([texts[i] for i in own]), np.uint8)),
-                     _pack(np.diff(own, prepend=0).astype(np.int32)))
+            rows = [(name, k, None, pack(lengths[own]), pack(np.frombuffer(b"".join([texts[i] for i in own]), np.uint8)),
+                     pack(np.diff(own, prepend=0).astype(np.int32)))
                     for k in range(buckets) if len(own := order[ends[k]:ends[k + 1]])]
             return pa.record_batch([pa.array(x, f.type) for x, f in zip(zip(*rows), schema)], schema=schema)
 
@@ -88,7 +78,7 @@ def _blocks(docs: DataFrame, id_col: str, text_col: str, buckets: int) -> DataFr
             order = np.fromiter(map(number.__getitem__, found), np.int32, len(found))
             size += batch.get_total_buffer_size() if batch.num_rows == 1 else 2 << 20
             yield pa.record_batch([pa.array([x], f.type) for x, f in zip(
-                (name, None, batch.column("id").to_pylist(), _pack(np.array(sizes, np.int64)), None, _pack(order)), schema)], schema=schema)
+                (name, None, batch.column("id").to_pylist(), pack(np.array(sizes, np.int64)), None, pack(order)), schema)], schema=schema)
             if len(number) >= BLOCK_WORDS or size >= BLOCK_BYTES:
                 if number:
                     yield words()
@@ -110,14 +100,16 @@ def _encoded(words: DataFrame, ranks) -> DataFrame:
         for batch in batches:
             sizes, ids = [], []
             for lengths, text in zip(batch.column("sizes").to_pylist(), batch.column("words").to_pylist()):
-                ends, text, rows = np.cumsum(_unpack(lengths, np.int32)).tolist(), _unpack(text, np.uint8).tobytes(), []
+                ends, text, rows = np.cumsum(unpack(lengths, np.int32)).tolist(), unpack(text, np.uint8).tobytes(), []
                 for start, end in zip([0, *ends], ends):
                     word = text[start:end]
                     if word not in known:
+                        if len(known) == KNOWN_WORDS:
+                            known.clear()
                         known[word] = np.array(encode(word.decode()), np.uint32).tobytes()
                     rows.append(known[word])
-                sizes.append(_pack(np.array([len(x) // 4 for x in rows], np.int32)))
-                ids.append(_pack(np.frombuffer(b"".join(rows), np.uint32)))
+                sizes.append(pack(np.array([len(x) // 4 for x in rows], np.int32)))
+                ids.append(pack(np.frombuffer(b"".join(rows), np.uint32)))
             yield batch.set_column(3, "sizes", pa.array(sizes, pa.binary())).set_column(4, "words", pa.array(ids, pa.binary()))
 
     return words.mapInArrow(run, _BLOCKS)
@@ -142,9 +134,24 @@ def _in_buckets(blocks: DataFrame, buckets: int) -> DataFrame:
     return table
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+class TokenBytes:
+    """The bytes that token ids stand for."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.size = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.size[list(ranks.values())] = [len(token) for token in ranks]
+        self.start = np.cumsum(self.size) - self.size
+        self.data = np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), np.uint8)
+
+    def of(self, ids: np.ndarray) -> bytes:
+        return _joined(self.data, self.start[ids], self.size[ids]).tobytes()
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """(id_col, token_ids) for every row of ``docs``: the ids as little-endian 32-bit integers.
 
+    With ``decoded``, that column has the bytes of the ids, made in the same task.
+
     The ids equal those of encoding each match of SPLIT_PATTERN by itself, without special
     tokens. A null or empty text has none. Rows that repeat stay; other columns are ignored.
     """
@@ -154,22 +161,27 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     words = blocks.filter("bucket is not null").repartitionById(buckets, F.col("bucket"))
     encoded = _encoded(words, spark.sparkContext.broadcast(ranks)).select("block", "sizes", "words", "order")
     texts = blocks.filter("bucket is null").select("block", "ids", "sizes", "order")
+    table = spark.sparkContext.broadcast(TokenBytes(ranks)) if decoded else None
 
     def together(texts: pa.Table, words: pa.Table) -> pa.Table:
-        join = lambda name, kind: np.concatenate([np.empty(0, kind), *(_unpack(x, kind) for x in words.column(name).to_pylist())])
-        number = np.concatenate([np.empty(0, np.int64), *(np.cumsum(_unpack(x, np.int32)) for x in words.column("order").to_pylist())])
+        join = lambda name, kind: np.concatenate([np.empty(0, kind), *(unpack(x, kind) for x in words.column(name).to_pylist())])
+        number = np.concatenate([np.empty(0, np.int64), *(np.cumsum(unpack(x, np.int32)) for x in words.column("order").to_pylist())])
         size, ids = join("sizes", np.int32).astype(np.int64), join("words", np.uint32)
         starts, sizes = np.empty(len(number), np.int64), np.empty(len(number), np.int64)
         starts[number], sizes[number] = np.cumsum(size) - size, size
-        schema, out = pa.schema([("id", pa.int64()), ("token_ids", pa.binary())]), []
+        schema, out = pa.schema([("id", pa.int64()), ("token_ids", pa.binary()), *([("decoded", pa.binary())] if table else [])]), []
         for names, counts, order in zip(*(texts.column(x).to_pylist() for x in ("ids", "sizes", "order"))):
-            counts, order = _unpack(counts, np.int64), _unpack(order, np.int32)
+            counts, order = unpack(counts, np.int64), unpack(order, np.int32)
             tokens = _joined(ids, starts[order], sizes[order])
             ends = np.concatenate([[0], np.cumsum(sizes[order])])[np.concatenate([[0], np.cumsum(counts)])]
-            out.append(pa.record_batch([pa.array(names, pa.int64()), pa.array([tokens[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())], schema=schema))
+            own = [tokens[a:b] for a, b in zip(ends[:-1], ends[1:])]
+            columns = [names, [x.tobytes() for x in own], *([[table.value.of(x) for x in own]] if table else [])]
+            out.append(pa.record_batch([pa.array(x, f.type) for x, f in zip(columns, schema)], schema=schema))
+        pa.default_memory_pool().release_unused()  # workers live on after their task
         return pa.Table.from_batches(out, schema)
 
-    return (texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(together, "id long, token_ids binary")
+    columns = "id long, token_ids binary" + (", decoded binary" if decoded else "")
+    return (texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(together, columns)
             .withColumnRenamed("id", id_col))
 
 
@@ -178,22 +190,14 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_id
 
     The table of token bytes has the size of the vocabulary, so every task gets it.
     """
-    by_id = sorted(ranks.items(), key=lambda x: x[1])
-    table = encoded.sparkSession.sparkContext.broadcast(by_id)
+    table = encoded.sparkSession.sparkContext.broadcast(TokenBytes(ranks))
     schema = encoded.drop(out_col).withColumn(out_col, F.lit(None).cast("binary")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = np.zeros(table.value[-1][1] + 1, np.int64)
-        for token, rank in table.value:
-            size[rank] = len(token)
-        start, data = np.cumsum(size) - size, np.frombuffer(b"".join(token for token, _ in table.value), np.uint8)
         for whole in batches:
             rows = max(1, whole.num_rows * PIECE_BYTES // max(1, whole.nbytes))
             for batch in (whole.slice(k, rows) for k in range(0, whole.num_rows, rows)):
-                texts = []
-                for ids in batch.column(ids_col):
-                    ids = np.frombuffer(ids.as_buffer(), np.uint32) if ids.is_valid else None
-                    texts.append(None if ids is None else _joined(data, start[ids], size[ids]).tobytes())
+                texts = [table.value.of(np.frombuffer(ids.as_buffer(), np.uint32)) if ids.is_valid else None for ids in batch.column(ids_col)]
                 kept = [x for x in batch.schema.names if x != out_col]
                 yield pa.record_batch([*(batch.column(x) for x in kept), pa.array(texts, pa.binary())], names=[*kept, out_col])
         pa.default_memory_pool().release_unused()  # workers live on after their task
@@ -204,7 +208,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_id
 def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """(doc_id, token_ids, decoded) for every row of ``docs``; the folder defaults to $TOKENIZER_DIR."""
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return decode(encode(docs, ranks), ranks)
+    return encode(docs, ranks, decoded=True)
 
 
 def token_count() -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import secrets
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from ..session import stored
 from ..sources.tables import table_path
 
+_YEAR, _MONTH, _DAY = r"(?:19|20)\d\d", r"(?:0?[1-9]|1[0-2])", r"(?:0?[1-9]|[12]\d|3[01])"
+_TIME = rf"{_YEAR}[ .-]{_MONTH}[ .-]{_DAY}(?!\d)|{_DAY}[ .-]{_MONTH}[ .-]{_YEAR}(?!\d)|{_YEAR}[ .-]{_YEAR}(?!\d)"
 # Kinds in order of precedence. Names are found behind a title, which tells the gender; a full
 # one is split into a first name of kind woman or man and a surname.
 PATTERNS = {
@@ -26,13 +29,21 @@ PATTERNS = {
     "secret": r"\bAKIA[0-9A-Z]{16}\b|\b(?:sk|ghp|xox[bap])[-_][\w-]{16,}|(?i:\b(?:api[_-]?key|token|secret|password|passwd|pwd)\s*[=:]\s*[\"']?)[^\s\"']{6,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "card": r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])",
-    "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,4}(?![\w.-]*\d)|(?<!\w)\+\d{8,15}(?!\d)",
+    "card": r"(?<![\d.-])(?:[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5})(?![\d-])",
+    "phone": rf"(?<![\w.-])(?!{_TIME})" + r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,4}(?![\w.-]*\d)|(?<!\w)\+\d{8,15}(?!\d)",
     "woman": r"(?:(?<=\bMrs\. )|(?<=\bMrs )|(?<=\bMs\. )|(?<=\bMs )|(?<=\bFrau )|(?<=\bMme )|(?<=\bSra\. )|(?<=\bг-жа ))[^\W\d_]+(?: [A-ZÀ-ÞА-Я][^\W\d_]+)?",
     "man": r"(?:(?<=\bMr\. )|(?<=\bMr )|(?<=\bHerr )|(?<=\bSr\. )|(?<=\bг-н ))[^\W\d_]+(?: [A-ZÀ-ÞА-Я][^\W\d_]+)?",
 }
-# A text without any of these characters or titles needs no closer look.
-MAY_HOLD = r"\d|@|(?i:token|secret|passw|pwd|api.?key)|\b(?:Mrs?|Ms|Herr|Frau|Mme|Sra?|г-н|г-жа)\b"
+# What every match of a pattern holds, in Spark's syntax; a text without any of it needs no closer look.
+HINTS = {
+    "email": "@",
+    "secret": r"AKIA|(?:sk|ghp|xox[bap])[-_]|(?iu:api[_-]?key|token|secret|passw|pwd)",
+    "ip": r"\p{Nd}", "iban": r"\p{Nd}", "card": r"\p{Nd}", "phone": r"\p{Nd}",
+    "woman": r"(?:Mrs|Ms|Sra)\.? |(?:Frau|Mme|г-жа) ",
+    "man": r"(?:Mr|Sr)\.? |(?:Herr|г-н) ",
+}
+MAY_HOLD = "|".join(dict.fromkeys(HINTS.values()))
+MOST_DRAWS = 100  # each eighth makes surrogates longer by one sign, so this is never reached by chance
 NAMES = {
     ("woman", "latin"): ["Alma", "Berta", "Clara", "Dora", "Elena", "Flora", "Greta", "Hilda", "Irma", "Julia", "Klara", "Lina", "Marta", "Nora", "Olga", "Paula"],
     ("man", "latin"): ["Anton", "Bruno", "Carlo", "David", "Emil", "Felix", "Georg", "Hugo", "Ivan", "Jonas", "Karl", "Leo", "Martin", "Nils", "Oskar", "Paul"],
@@ -51,6 +62,10 @@ def _luhn_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def _iban_check(iban: str) -> str:
+    return f"{98 - int(''.join(str(int(c, 36)) for c in iban[4:] + iban[:2] + '00')) % 97:02d}"
+
+
 def _names_in(text: str, titled: list[re.Match]) -> Iterator[tuple[int, int, str, str]]:
     """First names and surnames behind titles, and the same names elsewhere in the text."""
     kinds = {}
@@ -93,7 +108,10 @@ def _entity(match: re.Match) -> Iterator[tuple[int, int, str, str]]:
     if kind == "secret" and (named := _ASSIGNED.match(found)):
         start, found = start + named.end(), found[named.end():]
     digits = re.sub(r"\D", "", found)
-    if kind == "phone" and not (7 if found[0] in "+(" else 9) <= len(digits) <= 15:
+    if not (any(map(str.isalnum, found)) if kind == "secret"  # not a masked one
+            else (7 if found[0] in "+(" else 9) <= len(digits) <= 15 if kind == "phone"
+            else _luhn_digit(digits[:-1]) == digits[-1] and not re.fullmatch(rf"{_YEAR}(?:[ -]{_YEAR})+", found) if kind == "card"
+            else _iban_check(found.replace(" ", "")) == found[2:4] if kind == "iban" else True):
         return
     value = {"email": found.lower(), "iban": found.replace(" ", ""), "card": digits, "phone": digits}.get(kind, found)
     yield start, match.end(), kind, value
@@ -113,6 +131,7 @@ def surrogate(key: bytes, kind: str, value: str, draw: int) -> str:
         kinds = ("0123456789", "abcdef" if re.fullmatch(r"[0-9a-f]+", value) else "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
         return "".join(pick(kinds[0 if c.isdigit() else 1 if c.islower() else 2]) if c.isalnum() else c for c in text)
 
+    more = "".join(pick("0123456789") for _ in range(draw // 8))  # where all values of this length may be taken
     if kind in ("woman", "man", "surname"):
         script = "cyrillic" if re.search("[а-яА-Я]", value) else "latin"
         syllables = lambda count: "".join(pick(SYLLABLES[script]) for _ in range(count))
@@ -121,19 +140,18 @@ def surrogate(key: bytes, kind: str, value: str, draw: int) -> str:
         return pick(NAMES[kind, script]) + (syllables(1 + draw) if draw else "")
     if kind == "email":
         name, host = value.rsplit("@", 1)
-        return f"{same_form(name)}{'' if len(name) > 5 else pick(range(10 ** 6))}@{same_form(host.split('.')[0])}.example.org"
+        return f"{same_form(name)}{more}{'' if len(name) > 5 else pick(range(10 ** 6))}@{same_form(host.split('.')[0])}.example.org"
     if kind == "ip":
         return ".".join(str(pick(range(1, 255))) for _ in range(4))
     if kind == "card":
-        made = value[0] + same_form(value[1:-1])
-        return made + (_luhn_digit(made) if _luhn_digit(value[:-1]) == value[-1] else pick("0123456789"))
+        made = value[0] + same_form(value[1:-1]) + more
+        return made + _luhn_digit(made)
     if kind == "phone":  # the country or area code stays
-        return value[:1] + same_form(value[1:])
+        return value[:1] + same_form(value[1:]) + more
     if kind == "iban":
-        made = same_form(value[4:])
-        number = int("".join(str(int(c, 36)) for c in made + value[:2] + "00"))
-        return f"{value[:2]}{98 - number % 97:02d}{made}"
-    return ("AKIA" if value.startswith("AKIA") else "") + same_form(value[4:] if value.startswith("AKIA") else value)
+        made = same_form(value[4:]) + more
+        return f"{value[:2]}{_iban_check(f'{value[:2]}00{made}')}{made}"
+    return ("AKIA" if value.startswith("AKIA") else "") + same_form(value[4:] if value.startswith("AKIA") else value) + more
 
 
 def written_like(found: str, made: str) -> str:
@@ -166,6 +184,8 @@ def _surrogates(values: DataFrame, key: bytes) -> DataFrame:
         if left.isEmpty():
             return done
         draw += 1
+        if draw == MOST_DRAWS:
+            raise RuntimeError(f"no free surrogates after {draw} draws")
 
 
 def replace_entities(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:
@@ -173,7 +193,8 @@ def replace_entities(docs: DataFrame, key: bytes, text_col: str = "text") -> Dat
 
     Every row and all other columns stay as they are. Null and empty texts have no entity.
     People are recognised by a title before their name, then replaced wherever the text names
-    them; people whom a text never gives a title stay.
+    them; people whom a text never gives a title stay. Masked secrets, dates, years and numbers
+    whose check digit is wrong for a card or bank account stay too.
     Only texts that hold entities are shuffled.
     """
     kept = docs.columns
@@ -216,6 +237,10 @@ def replace_entities(docs: DataFrame, key: bytes, text_col: str = "text") -> Dat
     return joined.select(*(x for x in kept if x != number), "_made").mapInArrow(put, schema).unionByName(clean)
 
 
-def documents_with_surrogates(spark: SparkSession, root: str, key: bytes = b"surveyspark") -> DataFrame:
-    """Every document with surrogates for its personal data and secrets; pass a secret key of your own."""
-    return replace_entities(spark.read.parquet(table_path(root, "documents")), key)
+def documents_with_surrogates(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
+    """Every document with surrogates for its personal data and secrets.
+
+    With the same secret key, values get the same surrogates in every run. Without one, a
+    run draws its own key and forgets it.
+    """
+    return replace_entities(spark.read.parquet(table_path(root, "documents")), key or secrets.token_bytes(32))
