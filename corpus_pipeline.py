@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,10 @@ LEAST_CERTAIN = 0.4  # mean probability of a document's language
 
 
 def recognised_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose language the network tells; without labels to learn from, all stay."""
+    """Documents whose language the network tells; without labels to learn from, all stay.
+
+    Null texts and texts without letters have no language, so they go.
+    """
     net = language_id.fit(docs, F.lit(True))
     if net is None:
         return docs
@@ -41,8 +45,9 @@ def without_test_items(spark: SparkSession, docs: DataFrame, root: str) -> DataF
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
-def with_surrogates(spark: SparkSession, docs: DataFrame, root: str, key: bytes = b"surveyspark") -> DataFrame:
-    replaced = surrogates.replace_entities(docs, key)
+def with_surrogates(spark: SparkSession, docs: DataFrame, root: str, key: bytes | None = None) -> DataFrame:
+    """Surrogates for personal data and secrets; without a secret key, a run draws its own."""
+    replaced = surrogates.replace_entities(docs, key or secrets.token_bytes(32))
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
