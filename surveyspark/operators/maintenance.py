@@ -37,15 +37,16 @@ def append_with_ids(table: DataFrame, rows: DataFrame, id_col: str, order: Seque
 
 def patch_by_key(table: DataFrame, changes: DataFrame, key: Sequence[str], seq: str,
                  derived: Mapping[str, Column] | None = None) -> DataFrame:
-    """Apply edits by key; for each key the edit with the highest ``seq`` wins.
+    """Apply edits by key; for each key and column the edit with the highest ``seq`` wins.
 
-    ``changes`` holds the key, ``seq`` and any subset of the table's columns; a null in
-    the winning edit leaves the stored value. ``derived`` recomputes columns from the
-    patched row (for contacts, ``name`` from first and last name). Rows without edits
-    are unchanged; edits of unknown keys are ignored.
+    ``changes`` holds the key, ``seq`` and any subset of the table's columns; a null is no
+    edit of that column. ``derived`` recomputes columns from the patched row (for contacts,
+    ``name`` from first and last name). Rows without edits are unchanged; edits of unknown
+    keys are ignored.
     """
     edit_cols = [c for c in changes.columns if c not in set(key) | {seq} and c in table.columns]
-    last = changes.groupBy(*key).agg(F.max_by(F.struct(*edit_cols), F.col(seq)).alias("_edit"))
+    latest = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col(seq))).alias(c) for c in edit_cols]
+    last = changes.groupBy(*key).agg(*latest).select(*key, F.struct(*edit_cols).alias("_edit"))
     joined = table.join(last, list(key), "left")
     patched = joined.select(*[
         F.coalesce(F.col(f"_edit.{c}"), F.col(c)).alias(c) if c in edit_cols else F.col(c) for c in table.columns],

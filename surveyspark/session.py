@@ -79,12 +79,12 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` computed once, written to the shared folder and read back.
+def stored(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
+    """``df`` computed once, written to ``path`` (else to the shared folder) and read back.
 
     This cuts the lineage: a lost executor costs a read of the stored table, not
     the work behind it.
     """
-    path = fresh_dir(df.sparkSession, label)
+    path = path or fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

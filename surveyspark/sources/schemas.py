@@ -50,3 +50,14 @@ RAW_SCHEMAS = {
 }
 
 SURVEY_TABLES = tuple(RAW_SCHEMAS)
+
+# Tables beside the application's own: its tenants, what staff asked to change, orders and address ranges.
+RAW_SCHEMAS |= {
+    "record_edits": _schema(("edit_id", L), ("tenant_id", L), ("action", S), ("contact_id", L), ("campaign_id", L),
+                            ("question_id", L), ("option_id", L), ("user_id", L), ("tag_id", L), ("segment_id", L),
+                            ("column_name", S), ("new_value", S), ("edited_by", L), ("edited_at", T)),
+    "tenants": _schema(("tenant_id", L), ("tenant_name", S), ("survey_email", S)),
+    "ip_ranges": _schema(("ip_from", L), ("ip_to", L), ("country", S)),
+    "subscription_orders": _schema(("order_id", L), ("tenant_id", L), ("user_id", L), ("plan_id", L), ("duration_days", L),
+                                   ("document", S), ("received_at", T)),
+}

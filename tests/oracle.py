@@ -8,13 +8,13 @@ import os
 
 import duckdb
 
-from surveyspark.sources.schemas import SURVEY_TABLES
+from surveyspark.sources.schemas import RAW_SCHEMAS
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SURVEY_TABLES:
+    for name in RAW_SCHEMAS:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
