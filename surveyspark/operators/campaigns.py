@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.window import Window
 
-from ..functions.parsing import distinct_ids
+from ..functions.parsing import distinct_ids, id_list
 from ..functions.scoring import followup_question
 from ..functions.text import display_name, personalize
+from ..sources.schemas import RAW_SCHEMAS
+from ..sources.tables import tenant_scan
 from .common import CAMPAIGN_KEY
 from .responses import tenant_user_scope
 
@@ -185,3 +190,16 @@ def question_validate(questions: DataFrame) -> DataFrame:
     errors = errors_column(rules)
     return questions.select("tenant_id", "question_id", (errors == "").alias("valid"),
                             errors.alias("errors")).distinct()
+
+
+def stored_campaigns(spark: SparkSession, stores: str, tenants: Iterable[int] | None = None) -> DataFrame:
+    """Campaigns of all tenants' stores, or of chosen tenants', in typed form.
+
+    The application keeps flags as text: sent_status '0' is a sent campaign, status '1' an
+    active one. Option ids become lists in their stored order, repeats included.
+    """
+    lists, flags = ["option_ids_2", "option_ids_3", "option_ids_4"], {"is_sent": "sent_status", "is_active": "status"}
+    fields = [StructField(flags.get(f.name, f.name), StringType()) if f.name in flags else f for f in RAW_SCHEMAS["campaigns"].fields]
+    rows = tenant_scan(spark, stores, "campaigns", tenants, StructType(fields))
+    return rows.select("tenant_id", "campaign_id", "user_id", "campaign_name", "placeholder_name", *[id_list(c).alias(c) for c in lists],
+                       (F.col("sent_status") == "0").alias("is_sent"), (F.col("status") == "1").alias("is_active"), "created_at")

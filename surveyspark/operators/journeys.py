@@ -47,3 +47,18 @@ def loyalty_migration(clean: DataFrame) -> DataFrame:
              .agg(F.count("*").alias("moves"), F.count_distinct("contact_id").alias("contacts")))
     out_of = F.sum("moves").over(Window.partitionBy("tenant_id", "from_band"))
     return moves.withColumn("share", 100.0 * F.col("moves") / out_of)
+
+
+def invitation_fatigue(clean: DataFrame, sends: DataFrame) -> DataFrame:
+    """Per tenant and invitation number: how many contacts were invited so often, answered, and how they scored.
+
+    The first send of a campaign to a contact is an invitation, later ones are reminders.
+    """
+    first = F.min(F.struct("created_at", "send_id")).alias("first")
+    invited = send_recipients(sends, "created_at").groupBy(*ANSWER_KEY).agg(first)
+    in_order = Window.partitionBy("tenant_id", "contact_id").orderBy("first.created_at", "campaign_id")
+    numbered = invited.withColumn("invitation_no", F.row_number().over(in_order).cast("bigint"))
+    answered, score = F.count("score"), F.col("score")
+    return (numbered.join(clean.select(*ANSWER_KEY, "score"), ANSWER_KEY, "left").groupBy("tenant_id", "invitation_no")
+            .agg(F.count("*").alias("invited"), answered.alias("answered"), (100.0 * answered / F.count("*")).alias("answer_rate"),
+                 F.when(answered > 0, 100.0 * (F.count_if(score >= 9) - F.count_if(score <= 6)) / answered).alias("nps")))

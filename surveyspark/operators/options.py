@@ -87,6 +87,20 @@ def option_catalog(options: DataFrame, campaigns: DataFrame, active_only: bool =
             .select("tenant_id", "option_id", "source", "label", "is_active"))
 
 
+def option_editor_list(campaigns: DataFrame, options: DataFrame) -> DataFrame:
+    """What the survey editor shows for each campaign: active shared defaults, and its own options.
+
+    Its own are all it has, active or not; they belong to question 2, 3 or else 4.
+    """
+    shared = (F.col("tenant_id") == 1) & (F.col("campaign_id") == 0) & F.col("option_id").between(1, 20)
+    defaults = options.filter(shared & F.col("is_active")).select(F.collect_list(F.struct("option_id", "label"))).scalar()  # 20 at most
+    offered = campaigns.select(*CAMPAIGN_KEY, F.lit("default").alias("source"), F.inline(defaults)).withColumn("question_id", F.lit(None).cast("int"))
+    own = options.filter(~shared).join(campaigns.select(*CAMPAIGN_KEY), CAMPAIGN_KEY).select(
+        *CAMPAIGN_KEY, F.lit("campaign").alias("source"), "option_id", "label",
+        F.when(F.col("question_id").isin(2, 3), F.col("question_id")).otherwise(4).alias("question_id"))
+    return offered.unionByName(own).select(*CAMPAIGN_KEY, "source", "option_id", "question_id", "label")
+
+
 def options_by_question(options: DataFrame) -> DataFrame:
     """Options grouped under follow-up question 2, 3 or (anything else) 4 per campaign,
     with counts, ids ascending joined by ',' and labels in the same order joined by '|'."""

@@ -274,3 +274,18 @@ def option_names_by_creator(spark: SparkSession, root: str) -> DataFrame:
 OPTION_NAMES_BY_CREATOR_SQL = """
 SELECT tenant_id, created_by, count(*) AS options, array_to_string(list_sort(list_distinct(list(label))), '|') AS labels
 FROM answer_options GROUP BY ALL"""
+
+
+def option_editor_list(spark: SparkSession, root: str) -> DataFrame:
+    """The reason options that the survey editor shows for each campaign."""
+    campaigns, options = _t(spark, root, "campaigns", "answer_options")
+    return opt_ops.option_editor_list(campaigns, options)
+
+
+OPTION_EDITOR_LIST_SQL = """
+WITH marked AS (SELECT *, tenant_id = 1 AND campaign_id = 0 AND option_id BETWEEN 1 AND 20 AS shared FROM answer_options)
+SELECT c.tenant_id, c.campaign_id, 'default' AS source, o.option_id, CAST(NULL AS INTEGER) AS question_id, o.label
+FROM campaigns c CROSS JOIN marked o WHERE o.shared AND o.is_active
+UNION ALL
+SELECT c.tenant_id, c.campaign_id, 'campaign', o.option_id, CASE WHEN o.question_id IN (2, 3) THEN o.question_id ELSE 4 END, o.label
+FROM campaigns c JOIN marked o ON o.tenant_id = c.tenant_id AND o.campaign_id = c.campaign_id WHERE NOT o.shared"""

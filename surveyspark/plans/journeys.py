@@ -24,6 +24,13 @@ def loyalty_migration(spark: SparkSession, root: str) -> DataFrame:
     return journeys.loyalty_migration(clean_responses(read_table(spark, root, "responses"), ["created_at", "response_id", "score"]))
 
 
+def invitation_fatigue(spark: SparkSession, root: str) -> DataFrame:
+    """Per tenant, answers and scores by how many campaigns a contact had been invited to."""
+    use_utc(spark)
+    clean = clean_responses(read_table(spark, root, "responses"), ["created_at", "response_id", "score"])
+    return journeys.invitation_fatigue(clean, read_table(spark, root, "sends"))
+
+
 SEND_WAVE_RESULTS_SQL = f"""
 WITH {CLEAN_RESPONSES_CTE}, {SEND_RECIPIENTS_CTE},
 listed AS (SELECT r.*, s.created_at, row_number() OVER (PARTITION BY r.tenant_id, r.campaign_id, r.contact_id
@@ -45,3 +52,13 @@ moves AS (SELECT tenant_id, contact_id, {band_sql()} AS to_band,
 SELECT tenant_id, from_band, to_band, count(*) AS moves, count(DISTINCT contact_id) AS contacts,
        100.0 * count(*) / sum(count(*)) OVER (PARTITION BY tenant_id, from_band) AS share
 FROM moves WHERE from_band IS NOT NULL GROUP BY tenant_id, from_band, to_band"""
+
+
+INVITATION_FATIGUE_SQL = f"""
+WITH {CLEAN_RESPONSES_CTE}, {SEND_RECIPIENTS_CTE},
+invited AS (SELECT r.tenant_id, r.campaign_id, r.contact_id, min(s.created_at) AS invited_at
+            FROM send_recipients r JOIN sends s USING (tenant_id, send_id) GROUP BY ALL),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY tenant_id, contact_id ORDER BY invited_at, campaign_id) AS invitation_no FROM invited)
+SELECT n.tenant_id, invitation_no, count(*) AS invited, count(score) AS answered, 100.0 * count(score) / count(*) AS answer_rate,
+       100.0 * (count(*) FILTER (WHERE score >= 9) - count(*) FILTER (WHERE score <= 6)) / nullif(count(score), 0) AS nps
+FROM numbered n LEFT JOIN clean c USING (tenant_id, campaign_id, contact_id) GROUP BY n.tenant_id, invitation_no"""

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from .schemas import RAW_SCHEMAS
 
@@ -37,23 +37,20 @@ def read_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[st
     return {name: read_table(spark, root, name) for name in names}
 
 
-def tenant_scan(spark: SparkSession, sources: Mapping[int, str], name: str,
-                tenants: Iterable[int] | None = None) -> DataFrame:
-    """Read one table kept per tenant (one folder per tenant) into one frame tagged by tenant.
+def tenant_scan(spark: SparkSession, root: str, name: str, tenants: Iterable[int] | None = None,
+                schema: StructType | None = None) -> DataFrame:
+    """One table out of the tenants' separate stores, with the tenant_id of the store each row lies in.
 
-    ``sources`` maps a tenant id to the folder holding that tenant's tables. Rows
-    take the tenant id of their folder; ``tenants`` restricts the scan.
+    A store is the folder ``root/tenant_id=7`` with a folder ``table=campaigns`` for each table. All
+    stores are read in one scan, however many there are. With ``tenants``, only theirs are
+    listed and read; a tenant without a store has no rows. ``schema`` is that of the stored
+    files, the application's own by default.
     """
-    wanted = set(tenants) if tenants is not None else None
-    frames = []
-    for tenant_id, root in sorted(sources.items()):
-        if wanted is not None and tenant_id not in wanted:
-            continue
-        df = read_table(spark, root, name).withColumn("tenant_id", F.lit(tenant_id).cast("bigint"))
-        frames.append(df)
-    if not frames:
-        return spark.createDataFrame([], RAW_SCHEMAS[name])
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df)
-    return out
+    fields = [f for f in (schema or RAW_SCHEMAS[name]).fields if f.name != "tenant_id"]
+    typed = StructType([*fields, StructField("tenant_id", LongType())])
+    wanted = "*" if tenants is None else "{" + ",".join(str(int(t)) for t in tenants) + "}"
+    stores = f"{root.rstrip('/')}/tenant_id={wanted}/table={name}"
+    place = spark._jvm.org.apache.hadoop.fs.Path(stores)
+    if not place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place):
+        return spark.createDataFrame([], typed)
+    return spark.read.schema(typed).option("basePath", root).parquet(stores).select(*typed.names)

@@ -32,7 +32,7 @@ def _norm(v):
         return round(float(v), 6)
     if isinstance(v, bytearray):
         return bytes(v)
-    return v
+    return tuple(v) if isinstance(v, list) else v
 
 
 def _key(row):

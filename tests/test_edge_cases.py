@@ -221,13 +221,13 @@ def test_mapping_replace_empty_set(spark):
     assert kept.count() == 3 and rejected.count() == 1
 
 
-def test_patch_by_key_last_edit_wins(spark):
+def test_patch_by_key_last_edit_of_each_column_wins(spark):
     contacts = table(spark, "contacts", [dict(contact_id=1, tenant_id=1, first_name="a", last_name="b", name="a b")])
     edits = spark.createDataFrame([(1, 1, 2, "Z", None), (1, 1, 1, "Y", "Q")],
                                   "tenant_id long, contact_id long, seq int, first_name string, last_name string")
     row = patch_by_key(contacts, edits, ["tenant_id", "contact_id"], "seq",
                        derived={"name": F.concat_ws(" ", "first_name", "last_name")}).collect()[0]
-    assert (row.first_name, row.last_name, row.name) == ("Z", "b", "Z b")
+    assert (row.first_name, row.last_name, row.name) == ("Z", "Q", "Z Q")
 
 
 def test_campaign_upkeep(spark):

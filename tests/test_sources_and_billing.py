@@ -15,20 +15,16 @@ from surveyspark.sources.payments import payment_flatten
 from surveyspark.sources.tables import read_table, tenant_scan
 
 
-def test_tenant_scan_tags_rows_with_their_tenant(spark, data_dir, scratch):
-    root = os.path.join(data_dir, "sf0.001")
-    users = read_table(spark, root, "users")
-    sources = {}
-    for tenant in (1, 2):
-        folder = os.path.join(scratch, f"t{tenant}")
-        users.filter(F.col("tenant_id") == tenant).drop("tenant_id").write.parquet(
-            os.path.join(folder, "users.parquet"))
-        sources[tenant] = folder
-    scanned = tenant_scan(spark, sources, "users")
-    expected = users.filter(F.col("tenant_id").isin(1, 2))
-    assert scanned.select(*users.columns).exceptAll(expected).count() == 0
-    assert scanned.count() == expected.count()
-    assert tenant_scan(spark, sources, "users", tenants=[2]).select("tenant_id").distinct().collect()[0][0] == 2
+def test_tenant_scan_reads_all_stores_or_chosen_ones(spark, data_dir, scratch):
+    users = read_table(spark, os.path.join(data_dir, "sf0.001"), "users")
+    users.withColumn("table", F.lit("users")).write.partitionBy("tenant_id", "table").parquet(scratch + "/stores")
+    scanned = tenant_scan(spark, scratch + "/stores", "users")
+    assert scanned.select(*users.columns).exceptAll(users).count() == 0 and scanned.count() == users.count()
+    some = tenant_scan(spark, scratch + "/stores", "users", tenants=[2, 99])
+    assert {r.tenant_id for r in some.collect()} == {2} and all("tenant_id=2" in x for x in some.inputFiles())
+    assert tenant_scan(spark, scratch + "/stores", "users", tenants=[99]).collect() == []
+    plan = lambda df: len(df._jdf.queryExecution().optimizedPlan().toString().splitlines())
+    assert plan(scanned) == plan(some)
 
 
 def _order(capture_status="COMPLETED", order_status="COMPLETED", business=None):
