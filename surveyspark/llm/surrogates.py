@@ -12,9 +12,10 @@ import hmac
 import re
 import secrets
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import stored
@@ -26,7 +27,7 @@ _TIME = rf"{_YEAR}[ .-]{_MONTH}[ .-]{_DAY}(?!\d)|{_DAY}[ .-]{_MONTH}[ .-]{_YEAR}
 # one is split into a first name of kind woman or man and a surname.
 PATTERNS = {
     "email": r"[\w.%+-]+@(?:[\w-]+\.)+[A-Za-z]{2,}",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|\b(?:sk|ghp|xox[bap])[-_][\w-]{16,}|(?i:\b(?:api[_-]?key|token|secret|password|passwd|pwd)\s*[=:]\s*[\"']?)[^\s\"']{6,}",
+    "secret": r"\bAKIA[0-9A-Z]{16}\b|\b(?:sk|ghp|xox[bap])[-_][\w-]{16,}|(?ai:\b(?:api[_-]?key|token|secret|password|passwd|pwd)\s*[=:]\s*[\"']?)[^\s\"']{6,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\d.-])(?:[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5})(?![\d-])",
@@ -34,15 +35,10 @@ PATTERNS = {
     "woman": r"(?:(?<=\bMrs\. )|(?<=\bMrs )|(?<=\bMs\. )|(?<=\bMs )|(?<=\bFrau )|(?<=\bMme )|(?<=\bSra\. )|(?<=\bг-жа ))[^\W\d_]+(?: [A-ZÀ-ÞА-Я][^\W\d_]+)?",
     "man": r"(?:(?<=\bMr\. )|(?<=\bMr )|(?<=\bHerr )|(?<=\bSr\. )|(?<=\bг-н ))[^\W\d_]+(?: [A-ZÀ-ÞА-Я][^\W\d_]+)?",
 }
-# What every match of a pattern holds, in Spark's syntax; a text without any of it needs no closer look.
-HINTS = {
-    "email": "@",
-    "secret": r"AKIA|(?:sk|ghp|xox[bap])[-_]|(?iu:api[_-]?key|token|secret|passw|pwd)",
-    "ip": r"\p{Nd}", "iban": r"\p{Nd}", "card": r"\p{Nd}", "phone": r"\p{Nd}",
-    "woman": r"(?:Mrs|Ms|Sra)\.? |(?:Frau|Mme|г-жа) ",
-    "man": r"(?:Mr|Sr)\.? |(?:Herr|г-н) ",
-}
-MAY_HOLD = "|".join(dict.fromkeys(HINTS.values()))
+# What every match of a pattern holds beside digits: one of these, or in lower case one of those.
+# A text with neither needs no closer look.
+HINTS = ["@", "AKIA", "sk-", "sk_", "ghp", "xox", "Mr", "Ms", "Sr", "Frau ", "Herr ", "Mme ", "г-н ", "г-жа "]
+LOWER_HINTS = ["token", "secret", "passw", "pwd", "api"]
 MOST_DRAWS = 100  # each eighth makes surrogates longer by one sign, so this is never reached by chance
 NAMES = {
     ("woman", "latin"): ["Alma", "Berta", "Clara", "Dora", "Elena", "Flora", "Greta", "Hilda", "Irma", "Julia", "Klara", "Lina", "Marta", "Nora", "Olga", "Paula"],
@@ -188,6 +184,11 @@ def _surrogates(values: DataFrame, key: bytes) -> DataFrame:
             raise RuntimeError(f"no free surrogates after {draw} draws")
 
 
+def may_hold_entities(text: str) -> Column:
+    lower = F.lower(text)
+    return reduce(Column.__or__, [F.rlike(text, F.lit(r"\p{Nd}")), *map(F.col(text).contains, HINTS), *map(lower.contains, LOWER_HINTS)])
+
+
 def replace_entities(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:
     """``docs`` with surrogates for all entities in ``text_col``, and n_entities, their number.
 
@@ -199,7 +200,7 @@ def replace_entities(docs: DataFrame, key: bytes, text_col: str = "text") -> Dat
     """
     kept = docs.columns
     number = "n_entities"
-    rows = docs.withColumn("_row", F.when(F.rlike(text_col, F.lit(MAY_HOLD)), F.xxhash64(text_col)))
+    rows = docs.withColumn("_row", F.when(may_hold_entities(text_col), F.xxhash64(text_col)))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
