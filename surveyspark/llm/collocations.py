@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..session import stored
 from ..sources.tables import table_path
 from .double_array import DoubleArray, find
-from .packing import pack, unpack
+from .packing import pack, release_memory, unpack
 from .words import by_bytes, mix, text_buffer, word_hashes
 
 SPACE, END = 0x20, 0x0A
@@ -32,7 +32,7 @@ SLOTS_A_BYTE = 2
 PART_BYTES = 16 << 20  # of text, for each part of the counters
 FILTER_SLOTS = 1 << 22  # in one broadcast
 TRIE_BYTES = 4 << 20  # of phrases
-TRIES_A_PASS = 4
+TRIES_A_PASS = 2
 READERS = 1 << 18
 _PLAIN = np.arange(256, dtype=np.uint8)  # lower case, one kind of space, one end of a piece
 _PLAIN[65:91] += 32
@@ -43,7 +43,8 @@ _WEIGHT = mix(np.arange(2001, 2017, dtype=np.uint64)) | np.uint64(1)
 
 def _plain_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
     """Languages and the bytes of texts in them: words stand behind one space or an end."""
-    for batch in by_bytes(batches, "text", 3 << 20):
+    release_memory()  # of the task before
+    for batch in by_bytes(batches, "text", 2 << 20):
         for lang in pc.unique(batch.column("lang")):
             texts = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
             data, begins = text_buffer(texts)
@@ -86,6 +87,7 @@ def _frequent_slots(texts: DataFrame, longest: int, least: int, slots: int, part
                                   names=["part", "slots", "times"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         part, total = None, np.zeros(width, np.uint16)
         for batch in batches:
             for part, found, times in zip(*(x.to_pylist() for x in batch.columns)):
@@ -143,6 +145,7 @@ def _tries(numbered: DataFrame) -> DataFrame:
     def build(table: pa.Table) -> pa.Table:
         keys = {f"{lang}\n{phrase}".encode(): k for k, lang, phrase in zip(*(table.column(x).to_pylist() for x in ("number", "lang", "phrase")))}
         ordered = sorted(keys)
+        release_memory()
         trie = DoubleArray(ordered)
         numbers = np.append(np.fromiter(map(keys.__getitem__, ordered), np.int32, len(keys)), -1).astype(np.int32)
         arrays = [pack(x) for x in (trie.base, trie.check, numbers[trie.accept])]
