@@ -50,7 +50,7 @@ def previous_period(start, end) -> tuple[dt.date, dt.date]:
     return prev_end - dt.timedelta(days=length - 1), prev_end
 
 
-def with_tenant_row(df: DataFrame, per_tenant: DataFrame, spread_by: str, parts: int = 32) -> DataFrame:
+def with_tenant_row(df: DataFrame, per_tenant: DataFrame, spread_by: str | Column, parts: int = 32) -> DataFrame:
     """Left join with a table of one row per tenant.
 
     Each of those rows is repeated for ``parts`` parts, and rows of ``df`` pick a part by

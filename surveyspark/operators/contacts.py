@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.rules import EMAIL_PATTERN, TEN_DIGITS, errors_column
 from ..functions.text import mask_email, mask_name
 from ..sources.uploads import UPLOAD_KEY
+from .common import with_tenant_row
 from .ranking import spread_rank
 
 # Import form: names of letters in any script (with their combining marks), digits
@@ -177,7 +178,7 @@ def contact_upsert(decisions: DataFrame, contacts: DataFrame) -> tuple[DataFrame
     inserts = accepted.filter("reactivate_id is null")
     top = contacts.groupBy("tenant_id").agg(F.max("contact_id").alias("top_id"))
     ranked = spread_rank(inserts, ["tenant_id"], [F.col("upload_id").asc(), F.col("line_no").asc()], "seq")
-    new_rows = (ranked.join(top, "tenant_id", "left")
+    new_rows = (with_tenant_row(ranked, top, "seq")
                 .withColumn("contact_id", F.coalesce("top_id", F.lit(0)) + F.col("seq")))
     stored = contacts.join(reactivated_ids, ["tenant_id", "contact_id"], "left")
     kept = stored.select(

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .common import with_tenant_row
 from .ranking import spread_rank
 
 
@@ -21,7 +22,7 @@ def append_with_ids(table: DataFrame, rows: DataFrame, id_col: str, order: Seque
     """
     defaults = dict(defaults or {})
     top = table.groupBy("tenant_id").agg(F.max(id_col).alias("_top"))
-    ranked = spread_rank(rows, ["tenant_id"], list(order), "_seq").join(top, "tenant_id", "left")
+    ranked = with_tenant_row(spread_rank(rows, ["tenant_id"], list(order), "_seq"), top, "_seq")
     base = F.greatest(F.coalesce(F.col("_top"), F.lit(first_id - 1)), F.lit(first_id - 1))
     numbered = ranked.withColumn(id_col, (base + F.col("_seq")).cast("bigint"))
     cols = []

@@ -6,10 +6,13 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from surveyspark.operators.privacy import column_decrypt, column_encrypt
 from surveyspark.operators.sends import outbox_build
 from surveyspark.plans import audiences, contacts, content, listing, loyalty, sending
+from surveyspark.sources.tables import read_table
 
 # Jobs whose plans are checked (the ones without side effects).
 JOBS = [
@@ -65,6 +68,15 @@ def test_responses_are_never_shuffled_by_tenant_alone(spark, data_dir, no_broadc
             assert "responses.parquet" not in below
 
 
+def test_contacts_are_never_shuffled_by_tenant_alone(spark, data_dir, no_broadcasts):
+    contacts = read_table(spark, os.path.join(data_dir, "sf0.001"), "contacts")
+    keys = spark.createDataFrame([(1, b"0" * 16)], "tenant_id long, key binary")
+    for result in (column_encrypt(contacts, keys), column_decrypt(contacts.withColumn("email", F.col("email").cast("binary")), keys, ["email"])):
+        shuffles = _shuffles(result)
+        assert any("contacts.parquet" in below for _, below in shuffles)
+        assert not [line for line, below in shuffles if "contacts.parquet" in below and re.search(r"hashpartitioning\(tenant_id#\d+L?, \d+\)", line)]
+
+
 def test_recipients_meet_contacts_without_message_texts(spark, data_dir, no_broadcasts):
     sends, contacts_, users = (spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{x}.parquet"))
                                for x in ("sends", "contacts", "users"))

@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from surveyspark.operators import contacts as contact_ops
@@ -129,3 +130,11 @@ def test_decrypt_undoes_encrypt_and_wrong_key_fails(spark, data_dir):
     same = encrypted.join(contacts.select("tenant_id", "contact_id", F.col("email").alias("plain")),
                           ["tenant_id", "contact_id"]).filter(F.col("email") == F.col("plain").cast("binary"))
     assert same.count() == 0
+
+
+def test_encryption_stops_without_a_key(spark):
+    contacts = table(spark, "contacts", [dict(contact_id=1, tenant_id=1, email="a@x.org"), dict(contact_id=2, tenant_id=2)])
+    keys = lambda *tenants: spark.createDataFrame([(t, b"0" * 16) for t in tenants], "tenant_id long, key binary")
+    assert privacy.column_encrypt(contacts, keys(1)).count() == 2  # tenant 2 has nothing to encrypt
+    with pytest.raises(Exception, match="no key for tenant 1"):
+        privacy.column_encrypt(contacts, keys(2)).collect()
