@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import audit
+from ..operators import audit, contact_changes
 from ..operators.geo import backfill_locations
-from ..session import stored, use_utc
+from ..session import fresh_dir, stored, use_utc
 from ..sources.tables import read_table, read_tables, table_path
 
 
@@ -31,6 +31,28 @@ def location_backfill(spark: SparkSession, root: str, out_dir: str | None = None
     return found.filter("repaired").select("tenant_id", "response_id", "source_ip", "location").distinct()
 
 
+def contact_merge(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Merge contacts that were entered more than once; return what each kept contact took over.
+
+    Writes the next contacts, responses, sends and contact_tag_map, and merged_contacts, which
+    says who was merged into whom.
+    """
+    use_utc(spark)
+    out_dir = out_dir or fresh_dir(spark, "merged-contacts")
+    contacts, responses, sends, links = (read_table(spark, root, t) for t in ("contacts", "responses", "sends", "contact_tag_map"))
+    kept = stored(contact_changes.kept_contacts(audit.contact_duplicate_groups(contacts), contacts), "kept-contacts")
+    merged = kept.filter("contact_id <> kept_id")
+    listed = stored(contact_changes.listed_contacts(sends, kept), "listed-contacts")
+    for name, table in {
+            "merged_contacts": merged,
+            "contacts": contacts.join(merged, ["tenant_id", "contact_id"], "left_anti").select(*contacts.columns),
+            "responses": contact_changes.with_kept_contact(responses, merged),
+            "sends": contact_changes.with_kept_recipients(sends, listed),
+            "contact_tag_map": contact_changes.with_kept_contact(links, merged)}.items():
+        stored(table, name, table_path(out_dir, name))
+    return contact_changes.merge_summary(kept, responses, listed, links)
+
+
 REFERENCE_AUDIT_SQL = "WITH listed AS (SELECT tenant_id, send_id, trim(unnest(string_split(coalesce(recipient_ids, ''), ','))) AS token FROM sends)\n" + "\nUNION ALL\n".join(
     f"SELECT t.tenant_id, '{relation}' AS relation, count(DISTINCT row_id) AS broken_rows, count(DISTINCT id) AS missing_ids FROM ({rows}) t "
     f"WHERE id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {target} k WHERE k.tenant_id = t.tenant_id AND k.{audit.TARGETS[target]} = t.id) GROUP BY ALL"
@@ -63,3 +85,17 @@ numbers AS (SELECT *, CASE WHEN regexp_full_match(source_ip, '[0-9]{1,3}(\.[0-9]
 SELECT tenant_id, response_id, source_ip, coalesce(
          (SELECT arg_max(country, ip_from) FROM ip_ranges WHERE list_max(p) < 256 AND ((p[1] * 256 + p[2]) * 256 + p[3]) * 256 + p[4] BETWEEN ip_from AND ip_to), 'Local') AS location
 FROM numbers"""
+
+
+CONTACT_MERGE_SQL = f"""
+WITH members AS (
+  SELECT g.tenant_id, g.contact_id, coalesce(min(g.contact_id) FILTER (WHERE is_active) OVER w, min(g.contact_id) OVER w) AS kept
+  FROM ({CONTACT_DUPLICATE_GROUPS_SQL}) g JOIN contacts c ON c.tenant_id = g.tenant_id AND c.contact_id = g.contact_id
+  WINDOW w AS (PARTITION BY g.tenant_id, g.group_id)),
+listed AS (SELECT tenant_id, send_id, TRY_CAST(trim(unnest(string_split(recipient_ids, ','))) AS BIGINT) AS contact_id FROM sends),
+r AS (SELECT tenant_id, kept, count(DISTINCT response_id) AS n FROM members JOIN responses USING (tenant_id, contact_id) GROUP BY ALL),
+s AS (SELECT tenant_id, kept, count(DISTINCT send_id) AS n FROM members JOIN listed USING (tenant_id, contact_id) GROUP BY ALL),
+t AS (SELECT tenant_id, kept, count(DISTINCT tag_id) AS n FROM members JOIN contact_tag_map USING (tenant_id, contact_id) GROUP BY ALL)
+SELECT m.tenant_id, m.kept AS contact_id, count(*) - 1 AS merged, coalesce(any_value(r.n), 0) AS responses,
+       coalesce(any_value(s.n), 0) AS sends, coalesce(any_value(t.n), 0) AS tags
+FROM members m LEFT JOIN r USING (tenant_id, kept) LEFT JOIN s USING (tenant_id, kept) LEFT JOIN t USING (tenant_id, kept) GROUP BY m.tenant_id, m.kept"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.contact_changes import apply_contact_edits, judged_edits
 from ..operators.edits import apply_edits, chosen_tag_sets
 from ..operators.maintenance import mapping_replace
 from ..session import fresh_dir, stored, use_utc
@@ -51,6 +52,22 @@ def segment_retag(spark: SparkSession, root: str, out_dir: str | None = None) ->
             .join(chosen.select("tenant_id", "segment_id", "edit_id"), ["tenant_id", "segment_id"], "left"))
 
 
+def contact_upkeep(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The next contacts table after the staff's edits and deletions, with each contact's accepted and rejected edits.
+
+    Writes it without these counts, and beside it the rejected edits with the reason.
+    """
+    use_utc(spark)
+    out_dir = out_dir or fresh_dir(spark, "contact-edits")
+    contacts, edits = read_table(spark, root, "contacts"), read_table(spark, root, "record_edits")
+    judged = stored(judged_edits(contacts, edits), "judged-edits")
+    edited = stored(apply_contact_edits(contacts, edits, judged), "edited-contacts")
+    stored(edited.select(*contacts.columns), "contacts", table_path(out_dir, "contacts"))
+    stored(judged.filter("reason is not null"), "rejected", table_path(out_dir, "rejected_contact_edits"))
+    return edited.select("tenant_id", "contact_id", "created_by", "name", "first_name", "last_name", "phone", "email",
+                         "is_active", "created_at", "accepted", "rejected")
+
+
 def _latest(column: str) -> str:
     return (f"(max({{'at': edited_at, 'id': edit_id, 'value': new_value}}) "
             f"FILTER (WHERE column_name = '{column}')).value AS new_{column}")
