@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.payments import payment_flatten, readable, settled_amounts
+
 # What activating a pending user grants: the trial plan and its access ids.
 TRIAL_PLAN_ID = 1
 TRIAL_ACCESS_IDS = [1, 2, 3, 4, 5, 6, 7, 8, 9]
@@ -65,3 +67,53 @@ def user_entitlements(users: DataFrame, privileges: DataFrame, access: DataFrame
                .select("tenant_id", "user_id", "expires_at", F.explode("access_ids").alias("access_id")))
     return granted.join(access.select("access_id", "route"), "access_id", "inner") \
         .select("tenant_id", "user_id", "access_id", "route", "expires_at")
+
+
+def _first_reason(*checks: tuple[str, Column]) -> Column:
+    """The first reason whose condition holds; null if none does."""
+    return F.coalesce(*[F.when(broken, F.lit(reason)) for reason, broken in checks])
+
+
+def judged_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Subscription orders with their flattened documents, and the ``reason`` why one doesn't count.
+
+    Orders without a document activate a trial for a known user. The others are payments, which
+    count for users with such an activation if order and capture are completed.
+    """
+    buyers = users.select("tenant_id", "user_id", "privilege_id").distinct()
+    flat = payment_flatten(readable(orders.withColumn("is_trial", F.col("document").isNull()), "document"), "document")
+    trial = F.col("is_trial")
+    own = flat.join(buyers, ["tenant_id", "user_id"], "left").withColumn("reason", _first_reason(
+        ("no duration", F.col("duration_days").isNull()), ("unknown buyer", F.col("privilege_id").isNull()),
+        ("unreadable", ~trial & ~F.col("is_readable")), ("not completed", ~trial & ~F.col("completed"))))
+    activated = own.filter("is_trial and reason is null").select("tenant_id", "user_id").distinct().withColumn("activated", F.lit(True))
+    return own.join(activated, ["tenant_id", "user_id"], "left").withColumn(
+        "reason", F.coalesce("reason", F.when(F.col("activated").isNull(), "not activated"))).drop("activated")
+
+
+def renewed_subscriptions(judged: DataFrame) -> DataFrame:
+    """Plan, start and expiry of each activated user, as the latest order that counts sets them."""
+    last = F.max(F.struct(F.col("received_at").alias("started_at"), "order_id", "plan_id", "privilege_id", "duration_days")).alias("o")
+    return judged.filter("reason is null").groupBy("tenant_id", "user_id").agg(last).select(
+        "tenant_id", "user_id", "o.privilege_id", "o.plan_id", "o.started_at",
+        F.timestamp_add("HOUR", F.col("o.duration_days") * 24, F.col("o.started_at")).alias("expires_at"), "o.order_id")
+
+
+def judged_payments(orders: DataFrame) -> DataFrame:
+    """Paid orders with their exact amounts, and the ``reason`` why one is no payment."""
+    paid = settled_amounts(readable(orders.filter("document is not null"), "document"), "document")
+    done = (F.col("order_status") == COMPLETED) & (F.col("capture_status") == COMPLETED)
+    lacking = F.greatest(*[F.col(c).isNull() for c in ("gross", "fee", "net", "currency")])
+    return paid.withColumn("reason", _first_reason(
+        ("unreadable", ~F.col("is_readable")), ("not completed", ~F.coalesce(done, F.lit(False))), ("no amounts", lacking)))
+
+
+def revenue(judged: DataFrame) -> DataFrame:
+    """Exact sums per UTC month, plan and currency, with the payments that were their buyer's first."""
+    group = ["month", "plan_id", "currency"]
+    payments = judged.filter("reason is null").withColumn("month", F.date_format("received_at", "yyyy-MM"))
+    firsts = (payments.groupBy("tenant_id", "user_id").agg(F.min(F.struct("received_at", "order_id", *group)).alias("p"))
+              .groupBy(*[F.col(f"p.{c}").alias(c) for c in group]).agg(F.count("*").alias("first_payments")))
+    sums = payments.groupBy(*group).agg(F.count("*").alias("payments"), *[F.sum(c).cast("decimal(28,2)").alias(c) for c in ("gross", "fee", "net")])
+    return sums.join(firsts, group, "left").select(
+        *group, "payments", F.coalesce("first_payments", F.lit(0)).alias("first_payments"), "gross", "fee", "net")

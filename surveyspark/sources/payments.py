@@ -75,3 +75,27 @@ def payment_flatten(orders: DataFrame, doc_col: str = "doc") -> DataFrame:
         F.try_to_timestamp(capture["update_time"]).alias("updated_at"))
     return out.withColumn("completed", F.coalesce((F.col("capture_status") == "COMPLETED")
                                                   & (F.col("order_status") == "COMPLETED"), F.lit(False)))
+
+
+def readable(orders: DataFrame, doc_col: str = "doc") -> DataFrame:
+    """``orders`` with ``is_readable``: whether the document is complete JSON. Others become null,
+    so no value is taken from a document that was cut off."""
+    complete = F.try_parse_json(doc_col).isNotNull()
+    return orders.withColumn("is_readable", complete).withColumn(doc_col, F.when(complete, F.col(doc_col)))
+
+
+def settled_amounts(orders: DataFrame, doc_col: str = "doc") -> DataFrame:
+    """``orders`` with order_status, capture_status, currency, gross, fee and net of the first capture.
+
+    An amount is null unless it is a decimal number with at most two decimals.
+    """
+    def exact(name: str):
+        text = capture["seller_receivable_breakdown"][name]["value"]
+        return F.when(text.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?\z"), text.try_cast("decimal(28,2)"))
+
+    parsed = orders.withColumn("_o", F.from_json(doc_col, ORDER_SCHEMA, {"mode": "PERMISSIVE"}))
+    unit = F.try_element_at(F.col("_o.purchase_units"), F.lit(1))
+    capture = F.try_element_at(unit["payments"]["captures"], F.lit(1))
+    return parsed.select(*[c for c in orders.columns if c != doc_col], F.col("_o.status").alias("order_status"),
+                         capture["status"].alias("capture_status"), capture["amount"]["currency_code"].alias("currency"),
+                         exact("gross_amount").alias("gross"), exact(f"{PROVIDER}_fee").alias("fee"), exact("net_amount").alias("net"))
