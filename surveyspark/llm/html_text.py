@@ -8,9 +8,11 @@ knows how much space is due before it; a finished table becomes lines with align
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,7 @@ WIDEST_PADDING = 40  # cells are aligned up to this width, longer ones stick out
 _MARKUP = re.compile(r"""<!--(?:>|.*?(?:-->|\Z))|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*+"|'[^']*+'|[^'">]|["'])*+)(?:>|\Z)""", re.S)
 _MAY_HIDE = re.compile("hidden|style", re.I)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+""")
-_COLSPAN = re.compile(r"""colspan\s*=\s*["']?\s*(\d{1,3})""", re.I)
+_SPAN = re.compile(r"""\b(col|row)span\s*=\s*["']?\s*(\d{1,5})""", re.I)
 _START = re.compile(r"""\bstart\s*=\s*["']?\s*(-?\d{1,9})""", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
@@ -79,34 +81,43 @@ def _hides(attributes: str) -> bool:
     return "hidden" in own or style.get("display") == "none" or style.get("visibility") in ("hidden", "collapse")
 
 
-def _aligned(rows: list[list[tuple[str, int]]]) -> str:
+def _aligned(rows: list[list[tuple[str, int, int]]]) -> str:
     widths: dict[int, int] = {}
-    placed = []
-    for row in rows:
+    placed, reserved = [], {}  # reserved: the row at which a column is free again
+    for number, row in enumerate(rows):
         at, cells = 0, []
-        for text, span in row:
+        for text, span, height in row:
+            while reserved.get(at, 0) > number:
+                at += 1
+            if height != 1:  # 0 reaches to the table's end
+                reserved.update(dict.fromkeys(range(at, at + span), number + height if height else len(rows)))
             lines = text.split("\n")
-            cells.append((at, lines))
+            cells.append((at, at + span, lines))
             if span == 1:
                 widths[at] = max([widths.get(at, 0), *(len(x) for x in lines if len(x) <= WIDEST_PADDING)])
             at += span
         placed.append(cells)
+    columns = sorted(widths)
+    starts = [0, *accumulate(widths[c] + 2 for c in columns)]
+    start_of = lambda column: starts[bisect_left(columns, column)]
     out = []
     for cells in placed:
-        for k in range(max((len(lines) for _, lines in cells), default=0)):
-            line, due = "", 0
-            for at, lines in cells:
-                line = line.ljust(due) + (lines[k] if k < len(lines) else "")
-                due = max(due + widths.get(at, 0), len(line) if k < len(lines) and lines[k] else 0) + 2
+        for k in range(max((len(lines) for *_, lines in cells), default=0)):
+            line, shift = "", 0  # shift: how far longer cells have moved the rest of the line
+            for at, end, lines in cells:
+                if k < len(lines) and lines[k]:
+                    line = line.ljust(start_of(at) + shift) + lines[k]
+                    shift = max(shift, len(line) + 2 - start_of(end))
             out.append(line.rstrip())
     return "\n".join(x for x in out if x)
 
 
 def visible_text(html: str) -> str:
     """All text that a page shows, in lines; entities are resolved, markup may be broken."""
-    boxes, tables = [_Box()], []  # tables: rows of (text, colspan)
+    boxes, tables = [_Box()], []  # tables: rows of (text, colspan, rowspan)
     stack: list[tuple[str, bool, bool]] = []  # tag, hides, keeps white space
     is_open, lists = Counter(), []
+    scopes = [("", Counter())]  # what is open in the page, then in each open table and cell
     hidden = kept = 0
 
     def close(tag: str) -> None:
@@ -114,12 +125,15 @@ def visible_text(html: str) -> str:
         while stack:
             name, hides, keeps = stack.pop()
             is_open[name] -= 1
+            if name == scopes[-1][0]:
+                scopes.pop()
+            scopes[-1][1][name] -= 1
             hidden, kept = hidden - hides, kept - keeps
             if name in ("ul", "ol"):
                 lists.pop()
             if name in CELLS and len(boxes) > 1:
                 cell = boxes.pop().text()
-                tables[-1][-1][-1] = (cell, tables[-1][-1][-1][1])
+                tables[-1][-1][-1] = (cell, *tables[-1][-1][-1][1:])
             elif name == "table":
                 if text := _aligned(tables.pop()):
                     boxes[-1].break_line(2)
@@ -128,6 +142,13 @@ def visible_text(html: str) -> str:
             if name == tag:
                 return
 
+    def can_end(tag: str) -> bool:
+        """End tags reach no further than the cell or table that they stand in."""
+        if tag == "table":
+            return is_open[tag] > 0
+        in_cell = scopes[-1][0] in CELLS and tag in CELLS | ROWS | SECTIONS
+        return scopes[-2 if in_cell else -1][1][tag] > 0
+
     def end_open(tags: set[str], within: set[str]) -> None:
         if any(is_open[x] > 0 for x in tags):
             found = next((name for name, *_ in reversed(stack) if name in tags or name in within), None)
@@ -159,6 +180,9 @@ def visible_text(html: str) -> str:
         keeps = tag in ("pre", "textarea", "xmp")
         stack.append((tag, hides, keeps))
         is_open[tag] += 1
+        scopes[-1][1][tag] += 1
+        if tag == "table" or tag in CELLS:
+            scopes.append((tag, Counter()))
         hidden, kept = hidden + hides, kept + keeps
         if tag in ("ul", "ol"):
             first = _START.search(attributes)
@@ -173,8 +197,8 @@ def visible_text(html: str) -> str:
         elif tag == "tr":
             tables[-1].append([])
         elif tag in CELLS:
-            span = _COLSPAN.search(attributes)
-            tables[-1][-1].append(("", max(1, int(span[1])) if span else 1))
+            spans = {kind.lower(): int(n) for kind, n in reversed(_SPAN.findall(attributes))} if attributes else {}
+            tables[-1][-1].append(("", min(max(1, spans.get("col", 1)), 1000), spans.get("row", 1)))
             boxes.append(_Box())
 
     at = 0
@@ -184,7 +208,7 @@ def visible_text(html: str) -> str:
         if not tag:
             continue
         if match[1]:
-            if is_open[tag] > 0:
+            if can_end(tag):
                 close(tag)
             continue
         start(tag, match[3])

@@ -19,6 +19,12 @@ from surveyspark.llm.html_text import render_pages, visible_text
     ("<table><tr><th>name<th>n<tr><td>apple<td>1<tr><td>fig<td>12</table>end", "name   n\napple  1\nfig    12\n\nend"),
     ("<table><td>a<td>b<tr><td colspan=2>wide one<tr><td>c<td>d</table>", "a  b\nwide one\nc  d"),
     ("<table><tr><td><table><tr><td>in<td>ner</table><td>out</table>", "in  ner  out"),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+    ("<table><tr><td>a<td colspan=2 rowspan='2'>b<td>c<tr><td>d<td>e<tr><td>f<td>g<td>h<td>i</table>", "a  b     c\nd        e\nf  g  h  i"),
+    ("<table><tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d</table>", "a  b\n   c\n   d"),
+    ("<div><table><tr><td>a</div>b<td>c", "ab  c"), ("<b><table></b><tr><td>a</b></tr><tr><td>b</tbody></table></b>c", "a\nb\n\nc"),
+    ("<table><tr><td>x<table></td><tr><td>in</table></td><td>y</table>z", "x   y\nin\n\nz"),
+    ("<b><table><td>" + "<i>" * 20000 + "</b>" * 20000 + "deep", "deep"),
     ("<pre>a  b\n  c</pre>x", "a  b\n  c\n\nx"), ("<dl><dt>t<dd>d<dt>u<dd>e</dl>", "t\nd\nu\ne"),
     ("</p></td><td>x</b><a href='>'>y</a><a title=\"un>closed", "xyclosed"), ("<!-- open", ""), ("1 < 2 <3", "1 < 2 <3"),
     ("<div>" * 20000 + "deep", "deep")])
