@@ -10,8 +10,10 @@ from pyspark.sql.types import StructType
 
 # CSV dialect of every export: one header line per file, RFC 4180 quoting, full
 # microsecond timestamps and values kept with their outer spaces. A null is an
-# empty field; an empty string is a quoted empty field ("").
+# empty field; an empty string is a quoted empty field (""). Files are gzipped, as
+# listings repeat the same texts on most lines.
 CSV_WRITE_OPTIONS = {
+    "compression": "gzip",
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -33,15 +35,17 @@ CSV_READ_OPTIONS = {
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], order_cols: Sequence[str],
-                      fmt: str = "csv") -> None:
-    """Write ``df`` to one folder per value of ``partition_cols``, rows sorted by ``order_cols``.
+                      fmt: str = "csv", placed: bool = False) -> None:
+    """Write ``df`` to one folder per value of ``partition_cols``, each file sorted by ``order_cols``.
 
-    Rows are range-partitioned on (partition columns, order columns): a large folder
-    is spread over several tasks (several files), and each task covers a contiguous
-    run of keys so a folder rarely receives more files than it needs.
+    Each folder's rows are brought together in one shuffle, and a large folder is split
+    over several tasks (several files). With ``placed`` on, rows stay in the tasks that hold
+    them: for rows that already lie in order over the partitions, as ranked ones do, so a
+    folder's files follow one another.
     """
     keys = [F.col(c) for c in list(partition_cols) + list(order_cols)]
-    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    together = df if placed else df.hint("rebalance", *[F.col(c) for c in partition_cols])
+    ordered = together.sortWithinPartitions(*keys)
     writer = ordered.write.mode("errorifexists").partitionBy(*partition_cols)
     if fmt == "csv":
         writer.options(**CSV_WRITE_OPTIONS).csv(path)
