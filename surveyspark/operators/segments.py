@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import spread
 from .common import ANSWER_KEY
 
 
@@ -78,9 +79,14 @@ def audience_resolve(direct: DataFrame, chosen_segments: DataFrame, members: Dat
     ``direct`` holds (tenant, campaign, contact) rows, ``chosen_segments`` (tenant,
     campaign, segment_id) rows and ``members`` (tenant, segment_id, contact) rows.
     Direct ids are kept even if unknown or inactive; ``via_segment`` marks members.
+
+    A member becomes a row for each campaign that chose its segment. Campaigns that chose the
+    same segments are few, so they are listed once per segment and members are spread over tasks before they multiply.
     """
-    via = (chosen_segments.select("tenant_id", "campaign_id", "segment_id")
-           .join(members.select("tenant_id", "segment_id", "contact_id"), ["tenant_id", "segment_id"], "inner")
+    choosing = chosen_segments.groupBy("tenant_id", "segment_id").agg(F.collect_set("campaign_id").alias("campaigns"))
+    listed = members.select("tenant_id", "segment_id", "contact_id").join(choosing, ["tenant_id", "segment_id"], "inner")
+    via = (spread(listed, "tenant_id", "contact_id")
+           .select("tenant_id", "contact_id", F.explode("campaigns").alias("campaign_id"))
            .select(*ANSWER_KEY, F.lit(True).alias("via_segment")))
     both = direct.select(*ANSWER_KEY, F.lit(False).alias("via_segment")).unionByName(via)
     return both.groupBy(*ANSWER_KEY).agg(F.max("via_segment").alias("via_segment"))

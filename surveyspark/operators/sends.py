@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import distinct_ids, id_list, nonblank
 from ..functions.text import display_name
 from ..functions.timefmt import duration_label, seconds_between
+from ..session import spread
 from .common import ANSWER_KEY, CAMPAIGN_KEY
 
 # Subject used when a send request gives none.
@@ -18,9 +19,11 @@ def send_recipients(sends: DataFrame, *extra: str) -> DataFrame:
     """One row per (send, listed contact id); repeats inside one list collapse.
 
     Lists are passed on as rows, never as arrays, so a six-figure list is spread
-    over the shuffle of whatever consumes it.
+    over the shuffle of whatever consumes it. Sends are few and their lists long, so they
+    are spread over tasks first: one file of sends can list many millions of ids.
     """
-    return sends.select(*CAMPAIGN_KEY, "send_id", *extra,
+    lists = spread(sends.select(*CAMPAIGN_KEY, "send_id", "recipient_ids", *extra))
+    return lists.select(*CAMPAIGN_KEY, "send_id", *extra,
                         F.explode(distinct_ids("recipient_ids")).alias("contact_id"))
 
 

@@ -80,7 +80,7 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 def spread(df: DataFrame, *cols: str) -> DataFrame:
-    """``df`` dealt by ``cols`` over as many tasks as the session has shuffle partitions.
+    """``df`` dealt by ``cols``, or else in turn, over as many tasks as the session has shuffle partitions.
 
     For rows that each make much work or many rows, such as long id lists: adaptive execution
     would merge them into few tasks, as it goes by their bytes.
