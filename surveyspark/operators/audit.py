@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import distinct_ids
+from ..session import spread
 from .graph import connected_components
 
 # Table: its own id, and for each column that refers to another table, that table.
@@ -30,6 +31,8 @@ def references(tables: Mapping[str, DataFrame]) -> DataFrame:
         table = tables[name]
         if name == "answer_options":  # the shared defaults belong to no campaign
             table = table.filter("not (tenant_id = 1 and campaign_id = 0 and option_id between 1 and 20)")
+        if name == "sends":  # few rows with long lists
+            table = spread(table.select("tenant_id", own, *columns))
         ids = lambda c: distinct_ids(c) if c == "recipient_ids" else F.array(F.col(c).cast("bigint"))
         stacked = F.explode(F.array(*[F.struct(F.lit(f"{name}.{c}").alias("relation"), F.lit(target).alias("target"), ids(c).alias("ids"))
                                       for c, target in columns.items()]))
@@ -42,12 +45,17 @@ def references(tables: Mapping[str, DataFrame]) -> DataFrame:
 def reference_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per tenant and relation with broken references: the rows that hold one, and the missing ids.
 
-    All relations are checked in one anti-join. Inactive records count as present, and rows
+    Ids are missing that are referred to and never stored; one aggregate finds them for all
+    relations, however often an id is referred to. Inactive records count as present, and rows
     that repeat count once.
     """
     known = reduce(DataFrame.unionByName, [tables[name].select("tenant_id", F.lit(name).alias("target"), F.col(own).cast("bigint").alias("id"))
-                                           for name, own in TARGETS.items()]).distinct()
-    broken = references(tables).join(known, ["tenant_id", "target", "id"], "left_anti")
+                                           for name, own in TARGETS.items()]).filter("tenant_id is not null")
+    found = references(tables)
+    missing = (found.select("tenant_id", "target", "id", F.lit(False).alias("stored")).unionByName(known.withColumn("stored", F.lit(True)))
+               .groupBy("tenant_id", "target", "id").agg(F.max("stored").alias("stored")).filter("not stored").alias("m"))
+    same = [F.col(f"f.{c}").eqNullSafe(F.col(f"m.{c}")) for c in ("tenant_id", "target", "id")]
+    broken = found.alias("f").join(missing, same).select("f.*")
     return broken.groupBy("tenant_id", "relation").agg(
         F.count_distinct("row_id").alias("broken_rows"), F.count_distinct("id").alias("missing_ids"))
 

@@ -1,4 +1,4 @@
-"""Exports: how files lie in their folders."""
+"""How exports lie in their folders, and how long lists and large tables spread over tasks."""
 
 from __future__ import annotations
 
@@ -6,6 +6,11 @@ import csv
 import glob
 import gzip
 
+from pyspark.sql import functions as F
+
+from surveyspark.operators.audit import REFERENCES, references
+from surveyspark.operators.segments import audience_resolve
+from surveyspark.operators.sends import send_recipients
 from surveyspark.plans import exports
 
 from .rows import response, table, ts
@@ -38,3 +43,24 @@ def test_report_files_are_compressed_and_follow_each_other_in_rank_order(spark,
             with gzip.open(file, "rt", newline="") as lines:
                 ranks += [int(r["rank"]) for r in csv.DictReader(lines)]
         assert len(files) > 1 and ranks == list(range(1, 451))
+
+
+def test_long_id_lists_of_one_file_spread_over_tasks(spark, scratch):
+    sends = [dict(send_id=i, tenant_id=1, campaign_id=1, user_id=1, recipient_ids="1,2,3") for i in range(40)]
+    table(spark, "sends", sends).coalesce(1).write.parquet(f"{scratch}/sends")
+    stored = spark.read.parquet(f"{scratch}/sends")
+    tasks = lambda df: df.select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks(stored) == 1 and tasks(send_recipients(stored)) > 1
+    others = {name: table(spark, name, []) for name in REFERENCES if name != "sends"}
+    assert tasks(references({**others, "sends": stored}).filter("relation = 'sends.recipient_ids'")) > 1
+
+
+def test_members_spread_over_tasks_before_they_multiply(spark):
+    members = spark.range(1000).selectExpr("1L tenant_id", "1L segment_id", "id contact_id").coalesce(1)
+    chosen = spark.range(20).selectExpr("1L tenant_id", "id campaign_id", "1L segment_id")
+    direct = spark.createDataFrame([(1, 3, 5), (1, 3, 5000)], "tenant_id long, campaign_id long, contact_id long")
+    found = audience_resolve(direct, chosen, members)
+    assert found.count() == 20_001 and found.filter("not via_segment").count() == 1
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("RepartitionByExpression", 1)
+    assert "explode(campaigns" in above and "explode(" not in below, plan
