@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions.parsing import clean_score, id_list
 from .schemas import SURVEY_TABLES
@@ -22,11 +23,14 @@ ID_LIST_COLUMNS = {
 def typed_table(name: str, df: DataFrame) -> DataFrame:
     """One raw table with its id lists as ``array<bigint>`` (order and repeats kept) and, for
     responses, ``score`` as int (null unless digits 0-10) and exact duplicate rows once."""
+    if name == "responses":
+        # Rows equal in (tenant_id, response_id) are copies of one posted row. A window sorts them once, in the order
+        # that folders per tenant are written in.
+        copies = Window.partitionBy("tenant_id", "response_id").orderBy("response_id")
+        df = df.withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1").drop("_copy")
     out = df.select(*[id_list(c).alias(c) if c in ID_LIST_COLUMNS.get(name, ()) else F.col(c) for c in df.columns])
     if name == "responses":
         out = out.withColumn("score", clean_score(F.col("score")))
-        # Rows equal in (tenant_id, response_id) are copies of one posted row.
-        out = out.dropDuplicates(["tenant_id", "response_id"])
     return out
 
 

@@ -12,6 +12,7 @@ from surveyspark.operators.audit import REFERENCES, references
 from surveyspark.operators.segments import audience_resolve
 from surveyspark.operators.sends import send_recipients
 from surveyspark.plans import exports
+from surveyspark.sources.snapshot import typed_table
 
 from .rows import response, table, ts
 
@@ -64,3 +65,10 @@ def test_members_spread_over_tasks_before_they_multiply(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     above, below = plan.split("RepartitionByExpression", 1)
     assert "explode(campaigns" in above and "explode(" not in below, plan
+
+
+def test_copies_of_responses_are_dropped_with_one_sort(spark):
+    rows = table(spark, "responses", [response(1, "9"), response(1, "9"), response(2, "x")])
+    typed = typed_table("responses", rows)
+    assert sorted((r.response_id, r.score) for r in typed.collect()) == [(1, 9), (2, None)]
+    assert "SortAggregate" not in typed._jdf.queryExecution().executedPlan().toString()
