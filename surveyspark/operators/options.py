@@ -62,6 +62,26 @@ def with_reason_labels(df: DataFrame, options: DataFrame, lists: DataFrame | Non
             .withColumn(out_col, F.coalesce(out_col, F.lit(""))))
 
 
+def with_campaign_reasons(df: DataFrame, options: DataFrame, lists: DataFrame | None = None,
+                          in_place: bool = False) -> DataFrame:
+    """Add ``reasons`` as :func:`with_reason_labels` does, for rows that have a campaign.
+
+    A campaign's answers choose among few options, so their labels are looked up in one map of
+    its campaign, and ``df`` is not shuffled by its lists. With ``in_place`` on, the maps are
+    sent to every task, and rows stay where they are.
+    """
+    chosen = (df if lists is None else lists).select(*CAMPAIGN_KEY, "reason_ids").distinct()
+    ids = chosen.select(*CAMPAIGN_KEY, F.explode(distinct_ids("reason_ids")).alias("option_id")).distinct()
+    labels = resolve_options(ids, options).groupBy(*CAMPAIGN_KEY) \
+        .agg(F.map_from_entries(F.collect_list(F.struct("option_id", "label"))).alias("_labels"))
+    own = F.sort_array(F.filter("_ids", lambda i: i > DEFAULT_ID_MAX))
+    shared = F.filter("_ids", lambda i: i <= DEFAULT_ID_MAX)
+    names = F.transform(F.concat(own, shared), lambda i: F.try_element_at("_labels", i))
+    return (df.join(F.broadcast(labels) if in_place else labels, CAMPAIGN_KEY, "left")
+            .withColumn("_ids", distinct_ids("reason_ids"))
+            .withColumn("reasons", F.array_join(names, ",")).drop("_ids", "_labels"))
+
+
 def reason_labels(clean: DataFrame, options: DataFrame, lists: DataFrame | None = None) -> DataFrame:
     """Per clean response, its chosen reasons as one ',' joined label string."""
     return with_reason_labels(clean.select("tenant_id", "response_id", "reason_ids"), options, lists) \

@@ -9,7 +9,7 @@ from ..functions.parsing import distinct_ids, id_list, nonblank
 from ..functions.text import display_name
 from ..functions.timefmt import duration_label, seconds_between
 from ..session import spread
-from .common import ANSWER_KEY, CAMPAIGN_KEY
+from .common import ANSWER_KEY, CAMPAIGN_KEY, by_contact
 
 # Subject used when a send request gives none.
 DEFAULT_SUBJECT = "What did you think about NPS"
@@ -47,20 +47,34 @@ def recipient_counts(sends: DataFrame, by: list[str]) -> DataFrame:
     return send_recipients(sends).groupBy(*by).agg(F.count_distinct("contact_id").alias("recipients"))
 
 
-def first_send_of_contact(sends: DataFrame) -> DataFrame:
+def first_send_of_contact(sends: DataFrame, dealt: bool = False) -> DataFrame:
     """Per (tenant, campaign, contact): the lowest send_id listing the contact, and its time.
 
     Both come from one hash aggregate over the exploded lists (``min`` and ``min_by``
-    on fixed-width values), so the send time needs no join back to the sends.
+    on fixed-width values), so the send time needs no join back to the sends. With ``dealt``
+    on, the rows lie as :func:`by_contact` deals them.
     """
-    return (send_recipients(sends, "created_at").groupBy(*ANSWER_KEY)
+    listed = send_recipients(sends, "created_at")
+    return ((by_contact(listed) if dealt else listed).groupBy(*ANSWER_KEY)
             .agg(F.min("send_id").alias("send_id"), F.min_by("created_at", "send_id").alias("sent_at")))
 
 
-def response_send_match(clean: DataFrame, sends: DataFrame) -> DataFrame:
+def response_send_match(clean: DataFrame, sends: DataFrame, dealt: bool = False) -> DataFrame:
     """Each clean response with the first send of its campaign that lists its contact
-    exactly (null when none). Not an as-of match: a later send can match."""
-    return clean.join(first_send_of_contact(sends), ANSWER_KEY, "left")
+    exactly (null when none). Not an as-of match: a later send can match.
+
+    With ``dealt`` on, ``clean`` lies as :func:`by_contact` deals it, and stays so.
+    """
+    if not dealt:
+        return clean.join(first_send_of_contact(sends), ANSWER_KEY, "left")
+    first = first_send_of_contact(sends, dealt=True).select(
+        F.col("tenant_id").alias("_tenant"), F.col("contact_id").alias("_contact"),
+        F.col("campaign_id").alias("_campaign"), "send_id", "sent_at")
+    # The campaign is compared as a range: as a third join key it would have both sides shuffled
+    # again. Id lists are far longer than the size of their file suggests, so never broadcast.
+    same = ((F.col("tenant_id") == F.col("_tenant")) & (F.col("contact_id") == F.col("_contact"))
+            & F.col("campaign_id").between(F.col("_campaign"), F.col("_campaign")))
+    return clean.join(first.hint("merge"), same, "left").drop("_tenant", "_contact", "_campaign")
 
 
 def with_latency(matched: DataFrame) -> DataFrame:

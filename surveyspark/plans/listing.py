@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.timefmt import local_clock, local_long_date
 from ..operators import reports
 from ..operators.campaigns import recent_first as recent_first_op
+from ..operators.common import by_contact
 from ..operators.options import reason_labels
 from ..operators.responses import clean_responses, tenant_user_scope
 from ..operators.sends import response_send_match as send_match_op
@@ -109,7 +110,7 @@ def response_detail(spark: SparkSession, root: str) -> DataFrame:
     """One listing row per clean response of an existing campaign (mask off)."""
     responses, campaigns, sends, contacts, questions, options = _t(
         spark, root, "responses", "campaigns", "sends", "contacts", "questions", "answer_options")
-    return reports.response_detail(clean_responses(responses), campaigns, sends, contacts, questions, options,
+    return reports.response_detail(clean_responses(by_contact(responses)), campaigns, sends, contacts, questions, options,
                                    lists=responses)
 
 
@@ -217,7 +218,7 @@ def masked_response_detail(spark: SparkSession, root: str) -> DataFrame:
     email masked, everything else as in ``response_detail``."""
     responses, campaigns, sends, contacts, questions, options = _t(
         spark, root, "responses", "campaigns", "sends", "contacts", "questions", "answer_options")
-    return reports.response_detail(clean_responses(responses), campaigns, sends, contacts, questions, options,
+    return reports.response_detail(clean_responses(by_contact(responses)), campaigns, sends, contacts, questions, options,
                                    mask=True)
 
 

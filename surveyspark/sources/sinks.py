@@ -34,17 +34,23 @@ CSV_READ_OPTIONS = {
 }
 
 
+def gathered(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``df`` with the rows of each value of ``cols`` brought together in one shuffle; many rows
+    of one value are split over several tasks."""
+    return df.hint("rebalance", *[F.col(c) for c in cols])
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], order_cols: Sequence[str],
                       fmt: str = "csv", placed: bool = False) -> None:
     """Write ``df`` to one folder per value of ``partition_cols``, each file sorted by ``order_cols``.
 
     Each folder's rows are brought together in one shuffle, and a large folder is split
     over several tasks (several files). With ``placed`` on, rows stay in the tasks that hold
-    them: for rows that already lie in order over the partitions, as ranked ones do, so a
-    folder's files follow one another.
+    them: for rows that are already :func:`gathered`, or lie in order over the partitions, as
+    ranked ones do, so a folder's files follow one another.
     """
     keys = [F.col(c) for c in list(partition_cols) + list(order_cols)]
-    together = df if placed else df.hint("rebalance", *[F.col(c) for c in partition_cols])
+    together = df if placed else gathered(df, partition_cols)
     ordered = together.sortWithinPartitions(*keys)
     writer = ordered.write.mode("errorifexists").partitionBy(*partition_cols)
     if fmt == "csv":

@@ -177,6 +177,7 @@ def test_reason_labels_order(spark):
         dict(option_id=22, tenant_id=5, campaign_id=4, question_id=2, label="Own", is_active=False)])
     clean = clean_responses(table(spark, "responses", [response(1, "9", tenant_id=5, reason_ids="3, 22,1,999,3")]))
     assert options.reason_labels(clean, opts).collect()[0].reasons == "Own,Three,One"
+    assert options.with_campaign_reasons(clean, opts).collect()[0].reasons == "Own,Three,One"
 
 
 def test_option_carry_forward_compares_labels_case_blind(spark):

@@ -11,9 +11,11 @@ from pyspark.sql.window import Window
 
 from surveyspark.operators.privacy import column_decrypt, column_encrypt
 from surveyspark.operators.sends import outbox_build
-from surveyspark.plans import audiences, contacts, content, listing, loyalty, sending
+from surveyspark.plans import audiences, contacts, content, exports, listing, loyalty, sending
 from surveyspark.sources.tables import read_table
 
+from .rows import table
+
 # Jobs whose plans are checked (the ones without side effects).
 JOBS = [
     loyalty.campaign_nps_dashboard, loyalty.nps_summary, loyalty.band_counts, loyalty.score_histogram,
@@ -85,6 +87,31 @@ def test_recipients_meet_contacts_without_message_texts(spark, data_dir, no_broa
     assert by_contact and all("message" not in below for below in by_contact)
 
 
+@pytest.fixture()
+def listing_tables(spark, scratch):
+    for name in ("responses", "campaigns", "sends", "contacts", "questions", "answer_options"):
+        table(spark, name, []).write.parquet(f"{scratch}/{name}.parquet")
+    return scratch
+
+
+@pytest.mark.parametrize("job", [listing.response_detail, listing.masked_response_detail], ids=lambda j: j.__name__)
+def test_answers_meet_sends_and_contacts_in_one_shuffle(spark, listing_tables, no_broadcasts, job):
+    shuffles = _shuffles(job(spark, listing_tables))
+    for other in ("sends.parquet", "contacts.parquet"):
+        # Joined with it, they are shuffled only once more, to meet the texts of their campaign.
+        assert len([line for line, below in shuffles if "responses.parquet" in below and other in below]) == 1
+
+
+def test_listing_rows_reach_their_folders_before_texts_are_added(spark, listing_tables, monkeypatch):
+    written = []
+    monkeypatch.setattr(exports, "write_partitioned", lambda df, *args, **options: written.append(df))
+    monkeypatch.setattr(exports, "read_partitioned", lambda spark, path, schema, **options: spark.createDataFrame([], schema))
+    exports.response_listing_export(spark, listing_tables)
+    (moved,) = [below for line, below in _shuffles(written[0]) if "REBALANCE" in line]
+    assert "contacts.parquet" in moved
+    assert not [t for t in ("campaigns", "questions", "answer_options") if f"{t}.parquet" in moved]
+
+
 def test_summary_pushes_date_filter_and_prunes_columns(spark, data_dir):
     df = loyalty.nps_summary(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(df)
