@@ -3,15 +3,14 @@
 1. Hashed counters find which phrases can be frequent. All parts of a frequent phrase are as
    frequent (the Apriori rule), so one threshold serves phrases of every length. A counter
    may hold several phrases, so this lets too many pass, but never too few.
-2. The phrases behind those counters become double-array tries of bounded size, which are
-   broadcast. All word starts of a block of text walk through a trie at the same time, byte
-   by byte, and each accepting state counts the readers that reach it at the end of a word.
-3. The tasks' counts are added up, and every phrase is held against its parts.
+2. The counters that reach the threshold become a bit filter of bounded size. One more pass
+   over the texts counts the phrases that it lets through, in each block of text, and a
+   grouping adds these counts up. However many phrases there are, the texts are not read again.
+3. Every phrase is held against its parts.
 """
 
 from __future__ import annotations
 
-import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -23,17 +22,15 @@ from pyspark.sql import functions as F
 
 from ..session import stored
 from ..sources.tables import table_path
-from .double_array import DoubleArray, find
 from .packing import pack, release_memory, unpack
 from .words import by_bytes, mix, text_buffer, word_hashes
 
 SPACE, END = 0x20, 0x0A
 SLOTS_A_BYTE = 2
 PART_BYTES = 16 << 20  # of text, for each part of the counters
-FILTER_SLOTS = 1 << 22  # in one broadcast
-TRIE_BYTES = 4 << 20  # of phrases
-TRIES_A_PASS = 2
-READERS = 1 << 18
+FILTER_SLOTS = 1 << 29  # bits of the filter, at most
+COUNTERS_A_BIT = 32  # at least
+BLOCK_BYTES = 4 << 20  # of text whose phrases are counted together
 _PLAIN = np.arange(256, dtype=np.uint8)  # lower case, one kind of space, one end of a piece
 _PLAIN[65:91] += 32
 _PLAIN[9] = SPACE
@@ -41,10 +38,10 @@ _PLAIN[[*b".,;:!?", *range(0x0A, 0x0E)]] = END
 _WEIGHT = mix(np.arange(2001, 2017, dtype=np.uint64)) | np.uint64(1)
 
 
-def _plain_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
+def _plain_texts(batches: Iterator[pa.RecordBatch], most: int = 2 << 20) -> Iterator[tuple[str, np.ndarray]]:
     """Languages and the bytes of texts in them: words stand behind one space or an end."""
     release_memory()  # of the task before
-    for batch in by_bytes(batches, "text", 2 << 20):
+    for batch in by_bytes(batches, "text", most):
         for lang in pc.unique(batch.column("lang")):
             texts = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
             data, begins = text_buffer(texts)
@@ -69,9 +66,9 @@ def _slots(lang: str, data: np.ndarray, starts: np.ndarray, longest: int, slots:
         yield inside, mix(total[inside]) % np.uint64(slots)
 
 
-def _frequent_slots(texts: DataFrame, longest: int, least: int, slots: int, parts: int) -> DataFrame:
-    """(slot) for every counter that reaches ``least``; counters stop at 65,535."""
-    width, least = -(-slots // parts), min(least, 65535)
+def _filter(texts: DataFrame, longest: int, least: int, slots: int, parts: int, share: int) -> np.ndarray:
+    """A bit for every ``share`` counters: whether one of them reaches ``least``; counters stop at 65,535."""
+    width, least = -(-slots // (parts * share * 8)) * share * 8, min(least, 65535)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, data in _plain_texts(batches):
@@ -94,107 +91,56 @@ def _frequent_slots(texts: DataFrame, longest: int, least: int, slots: int, part
                 found, times = np.cumsum(unpack(found, np.uint32), dtype=np.int64), unpack(times, np.uint16)
                 total[found] += np.minimum(times, 65535 - total[found])
         if part is not None:
-            yield pa.record_batch([np.flatnonzero(total >= least) + part * width], names=["slot"])
+            bits = np.packbits((total >= least).reshape(-1, share).any(axis=1), bitorder="little")
+            yield pa.record_batch([pa.array([part], pa.int32()), pa.array([bits.tobytes()], pa.binary())], names=["part", "bits"])
 
     counted = texts.mapInArrow(count, "part int, slots binary, times binary")
-    return counted.repartitionById(parts, F.col("part")).mapInArrow(add, "slot long")
+    bits = np.zeros((parts, width // share // 8), np.uint8)
+    for row in counted.repartitionById(parts, F.col("part")).mapInArrow(add, "part int, bits binary").collect():  # bounded, see FILTER_SLOTS
+        bits[row.part] = np.frombuffer(row.bits, np.uint8)
+    return bits.ravel()
 
 
-def _phrases(texts: DataFrame, frequent: np.ndarray, longest: int, slots: int) -> DataFrame:
-    """(lang, phrase) for the phrases of some counters; a phrase may come several times."""
-    wanted = texts.sparkSession.sparkContext.broadcast(frequent)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted_slots = wanted.value
-        short = np.zeros(1 << 24, bool)
-        short[wanted_slots & (1 << 24) - 1] = True
-        for lang, data in _plain_texts(batches):
-            starts = _starts(data)
-            ends = np.flatnonzero((data == SPACE) | (data == END))
-            ends, found = ends[np.searchsorted(ends, starts)], []
-            for k, (first, slot) in enumerate(_slots(lang, data, starts, longest, slots)):
-                may = short[slot & np.uint64((1 << 24) - 1)]
-                first, slot = first[may], slot[may].astype(np.int64)
-                held = wanted_slots[np.minimum(np.searchsorted(wanted_slots, slot), len(wanted_slots) - 1)] == slot
-                first = first[held]
-                found += {data[a:b].tobytes() for a, b in zip(starts[first].tolist(), ends[first + k].tolist())}
-            for low in range(0, len(found), 1 << 17):
-                part = pa.array(found[low:low + (1 << 17)], pa.binary()).cast(pa.string())
-                yield pa.record_batch([pa.array([lang] * len(part), pa.string()), part], names=["lang", "phrase"])
-
-    return texts.mapInArrow(run, "lang string, phrase string")
-
-
-def _numbered(phrases: DataFrame, shards: int) -> DataFrame:
-    """(shard, number, lang, phrase): neighbours in order share a shard, and are numbered in it."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        shard, number = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            yield pa.record_batch([pa.array(np.full(len(batch), shard, np.int32)), pa.array(np.arange(number, number + len(batch), dtype=np.int32)),
-                                   *batch.columns], names=["shard", "number", "lang", "phrase"])
-            number += len(batch)
+def _words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """A number for each word, equal for equal words, and the words behind the numbers."""
+    outside = (data == SPACE) | (data == END)
+    ends = np.flatnonzero(outside)
+    ends = np.append(ends, len(data))[np.searchsorted(ends, starts)]
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[~outside])]).dictionary_encode()
+    return words.indices.to_numpy().astype(np.int64), words.dictionary
 
-    return phrases.repartitionByRange(shards, "lang", "phrase").sortWithinPartitions("lang", "phrase").mapInArrow(
-        run, "shard int, number int, lang string, phrase string")
 
-
-def _tries(numbered: DataFrame) -> DataFrame:
-    """(shard, trie) with the packed arrays of each shard's trie; a key is language, line end, phrase."""
-    def build(table: pa.Table) -> pa.Table:
-        keys = {f"{lang}\n{phrase}".encode(): k for k, lang, phrase in zip(*(table.column(x).to_pylist() for x in ("number", "lang", "phrase")))}
-        ordered = sorted(keys)
-        release_memory()
-        trie = DoubleArray(ordered)
-        numbers = np.append(np.fromiter(map(keys.__getitem__, ordered), np.int32, len(keys)), -1).astype(np.int32)
-        arrays = [pack(x) for x in (trie.base, trie.check, numbers[trie.accept])]
-        return pa.table({"shard": table.column("shard")[:1], "trie": pa.array([arrays], pa.list_(pa.binary()))})
-
-    return numbered.groupBy("shard").applyInArrow(build, "shard int, trie array<binary>")
-
-
-def _walk(trie: tuple[np.ndarray, ...], root: int, data: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-    """The numbers of the keys that readers from all starts pass at the end of a word."""
-    base, check, accept = trie
-    met = [np.full(len(starts), accept[root])]
-    for low in range(0, len(starts), READERS):
-        at = starts[low:low + READERS]
-        state = np.full(len(at), root, np.int32)
-        while len(at):
-            byte = data[at]
-            met.append(accept[state[(byte == SPACE) | (byte == END)]])
-            to = base[state] + byte
-            on = (check[to] == state) & (byte != END)
-            at, state = at[on] + 1, to[on]
-    return [x[x >= 0] for x in met]
-
-
-def _counted(texts: DataFrame, tries: list) -> DataFrame:
-    """(shard, number, f): how often tasks met each phrase of some tries."""
-    known = texts.sparkSession.sparkContext.broadcast([(row.shard, [bytes(x) for x in row.trie]) for row in tries])
+def _block_counts(texts: DataFrame, bits: np.ndarray, longest: int, slots: int, share: int) -> DataFrame:
+    """(lang, phrase, f): how often blocks of text hold each phrase that the filter lets through."""
+    known, most = texts.sparkSession.sparkContext.broadcast(bits), BLOCK_BYTES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded = [(shard, tuple(unpack(x, np.int32) for x in arrays)) for shard, arrays in known.value]
-        totals = {shard: np.zeros(trie[2].max(initial=0) + 1, np.int64) for shard, trie in loaded}
+        passing = known.value
+        for lang, data in _plain_texts(batches, most):
+            starts = _starts(data)
+            if not len(starts):
+                continue
+            word, spelling = _words(data, starts)
+            yield _counts(lang, pa.array([""], pa.large_string()), np.array([len(starts)]))
+            number = np.zeros(len(starts) + 1, np.int64)  # of the phrase from each word, -1 if it is not frequent
+            for k, (first, slot) in enumerate(_slots(lang, data, starts, longest, slots)):
+                may = (number[first] >= 0) & (number[first + (k > 0)] >= 0)  # both parts that are one word shorter
+                first, bit = first[may], slot[may] // np.uint64(share)
+                first = first[passing[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1]
+                _, at, same, times = np.unique(number[first] * len(spelling) + word[first + k], return_index=True, return_inverse=True, return_counts=True)
+                number = np.full(len(starts) + 1, -1)
+                number[first] = same
+                for low in range(0, len(at), 1 << 17):
+                    begin = first[at[low:low + (1 << 17)]]
+                    parts = [spelling.take(pa.array(word[begin + j])) for j in range(k + 1)]
+                    yield _counts(lang, pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())), times[low:low + (1 << 17)])
 
-        @functools.cache
-        def root(k: int, lang: str) -> int | None:
-            return find(*loaded[k][1][:2], f"{lang}\n".encode())
+    return texts.mapInArrow(run, "lang string, phrase string, f long")
 
-        for lang, data in _plain_texts(batches):
-            starts = _starts(data)
-            for k, (shard, trie) in enumerate(loaded):
-                if (first := root(k, lang)) is not None:
-                    totals[shard] += np.bincount(np.concatenate(_walk(trie, first, data, starts)), minlength=len(totals[shard]))
-        for shard, total in totals.items():
-            some = np.flatnonzero(total)
-            for low in range(0, len(some), 1 << 17):
-                part = some[low:low + (1 << 17)]
-                yield pa.record_batch([pa.array(np.full(len(part), shard, np.int32)), pa.array(part.astype(np.int32)), total[part]],
-                                      names=["shard", "number", "f"])
 
-    return texts.mapInArrow(run, "shard int, number int, f long")
+def _counts(lang: str, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([lang] * len(phrases), pa.string()), phrases.cast(pa.string()), pa.array(times, pa.int64())], names=["lang", "phrase", "f"])
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -209,25 +155,10 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, text_col:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     slots = 1 << int(SLOTS_A_BYTE * size).bit_length()
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
-    frequent = stored(_frequent_slots(texts, longest, least, slots, parts), "phrase-slots")
-    passes = max(1, -(-frequent.count() // FILTER_SLOTS))
-    phrases = texts.select("lang", F.lit("").alias("phrase"))
-    for k in range(passes):
-        wanted = np.sort(frequent.filter(F.col("slot") % passes == k).toArrow().column("slot").to_numpy())
-        if len(wanted):
-            phrases = phrases.unionByName(_phrases(texts, wanted, longest, slots))
-    phrases = stored(phrases.distinct(), "phrases")
-    shards = max(1, -(-(phrases.agg(F.sum(F.octet_length("lang") + F.octet_length("phrase"))).first()[0] or 0) // TRIE_BYTES))
-    numbered = stored(_numbered(phrases, shards), "numbered-phrases")
-    tries, counts = stored(_tries(numbered), "tries"), []
-    for low in range(0, shards, TRIES_A_PASS):
-        some = tries.filter((F.col("shard") >= low) & (F.col("shard") < low + TRIES_A_PASS)).collect()  # bounded, see TRIE_BYTES
-        if some:
-            counts.append(_counted(texts, some))
-    if not counts:
-        return numbered.select("lang", "phrase", F.lit(0).cast("long").alias("f"))
-    total = functools.reduce(DataFrame.unionByName, counts).groupBy("shard", "number").agg(F.sum("f").alias("f"))
-    return numbered.join(total, ["shard", "number"]).filter((F.col("f") >= least) | (F.col("phrase") == "")).select("lang", "phrase", "f")
+    share = max(COUNTERS_A_BIT, -(-slots // FILTER_SLOTS))
+    bits = _filter(texts, longest, least, slots, parts, share)
+    total = _block_counts(texts, bits, longest, slots, share).groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+    return total.filter((F.col("f") >= least) | (F.col("phrase") == ""))
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, most_inside: int = 50, best: int = 2000,

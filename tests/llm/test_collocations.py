@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from surveyspark.llm import collocations as module
-from surveyspark.llm.collocations import collocations
+from surveyspark.llm.collocations import collocations, phrase_counts
 from surveyspark.llm.double_array import DoubleArray, find
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, f int"
@@ -43,10 +43,10 @@ def plain(rows, best=2000, least=10, longest=3):
 
 @pytest.mark.parametrize("small", [False, True])
 def test_collocations_equal_plain_counting(spark, small, monkeypatch):
-    if small:  # many counters collide, and there are many filters and tries
+    if small:  # many counters collide and share a bit, and there are many blocks
         monkeypatch.setattr(module, "SLOTS_A_BYTE", 0.01)
         monkeypatch.setattr(module, "FILTER_SLOTS", 100)
-        monkeypatch.setattr(module, "TRIE_BYTES", 500)
+        monkeypatch.setattr(module, "BLOCK_BYTES", 500)
     rng = random.Random(7)
     words = ["The", "the", "of", "new", "york", "city", "é", "東京", "x" * 300, "a", "\x01", "b\x00"]
     text = lambda n: "".join(rng.choice(words) + rng.choice([" ", " ", "  ", "\t", ", ", ".", "\n ", " \r\n"]) for _ in range(n))
@@ -60,6 +60,22 @@ def test_collocations_equal_plain_counting(spark, small, monkeypatch):
         assert collocations(docs.limit(0)).collect() == [] == collocations(docs.filter("text is null")).collect()
 
 
+def test_texts_are_not_read_again_for_more_phrases(spark, monkeypatch):
+    monkeypatch.setattr(module, "FILTER_SLOTS", 100)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(f"w{k} v{k} u{k}", "en") for k in range(300)] * 10
+    texts = spark.createDataFrame(rows, "text string, lang string").mapInArrow(count, "text string, lang string")
+    assert {tuple(x) for x in phrase_counts(texts).collect()} == {("en", "", 9000)} | {
+        ("en", part, 10) for text, _ in rows for w, v, u in [text.split()] for part in (w, v, u, f"{w} {v}", f"{v} {u}", text)}
+    assert 0 < read.value <= 3 * len(rows)  # for the size, the filter and the counts
+
+
 def test_scores_of_large_counts_are_exact(spark, monkeypatch):
     a, l, r = 10 ** 13 + 7, 10 ** 14 + 3, 3 * 10 ** 13 + 1
     counts = spark.createDataFrame([("en", "", 10 ** 15), ("en", "x", l), ("en", "y", r), ("en", "x y", a)], "lang string, phrase string, f long")
